@@ -295,3 +295,10 @@ def approx_distinct_speakers_by_topic(spark: SparkSession, folder: str, request_
 
 def approx_distinct_calls_by_group(spark: SparkSession, folder: str, request_id: int | None = None) -> DataFrame:
     return reports.approx_distinct_by(_detail(Tables(spark, folder), request_id), "group", "id", "calls")
+
+
+def trend_report_batch(spark: SparkSession, folder: str) -> DataFrame:
+    from topictrends.plans import batch
+
+    t = Tables(spark, folder)
+    return batch.trend_report_batch(t.utterances, t.report_requests).series

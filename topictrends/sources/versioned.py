@@ -1,0 +1,79 @@
+"""A Parquet table kept as numbered, committed versions under one root folder.
+
+Each write goes to a new folder `v=<number>`; Spark's job commit leaves a
+`_SUCCESS` marker there, and only marked versions are ever read. A write that
+fails midway therefore leaves the previous version current. Versions are
+numbered by the caller (a micro-batch id, or the next free number), which
+makes replayed micro-batches idempotent: a committed version is not written
+again. File listing goes through Hadoop's FileSystem, so the root may be on
+any cluster file system.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+PREFIX = "v="
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def _fs_path(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+
+    def _path(self, version: int) -> str:
+        return f"{self.root}/{PREFIX}{version:012d}"
+
+    def committed(self) -> list[int]:
+        fs, root = self._fs_path(self.root)
+        if not fs.exists(root):
+            return []
+        out = []
+        for st in fs.listStatus(root):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith(PREFIX):
+                marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
+                if fs.exists(marker):
+                    out.append(int(name[len(PREFIX):]))
+        return sorted(out)
+
+    def latest(self) -> int | None:
+        v = self.committed()
+        return v[-1] if v else None
+
+    def has(self, version: int) -> bool:
+        fs, p = self._fs_path(f"{self._path(version)}/_SUCCESS")
+        return bool(fs.exists(p))
+
+    def read(self, version: int | None = None, before: int | None = None) -> DataFrame:
+        """The given version, the latest one below `before`, or the latest; empty when none."""
+        if version is None:
+            versions = [v for v in self.committed() if before is None or v < before]
+            version = versions[-1] if versions else None
+        if version is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self._path(version))
+
+    def read_all(self) -> DataFrame:
+        """All committed versions together (for append-only tables written per batch)."""
+        paths = [self._path(v) for v in self.committed()]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def write(self, df: DataFrame, version: int) -> None:
+        """Commit df as `version` unless that version is already committed."""
+        if self.has(version):
+            return
+        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(self._path(version))
+
+    def next_version(self) -> int:
+        v = self.latest()
+        return 0 if v is None else v + 1

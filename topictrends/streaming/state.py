@@ -1,0 +1,149 @@
+"""Stateful streaming operators built on applyInPandasWithState.
+
+`earliest_repeat_changes` keeps, per dedup key, the row with the lowest
+position seen so far in Spark's state store. When a row arrives that beats
+the kept one, it emits a retraction of the old row (sign -1) and the new row
+(sign +1); a first arrival emits only the new row. Downstream sinks apply
+these signed changes, so repeats count once whatever their arrival order.
+
+`copy_flags` remembers, per dedup key, how often each distinct full row has
+arrived, and flags every arrival after the first copy of a row.
+
+State is keyed by the exact key values (text included), so no hash collision
+can merge two passages; it lives in the checkpointed state store and survives
+restarts and executor loss.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import sys
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from topictrends import schema as S
+
+ORDER = ["sequence", "ticker", "created_at"]
+
+# The state functions run in Python workers; ship this module with them by
+# value so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _py(v):
+    """A pandas cell as a plain Python value (NULL -> None, NaN kept for floats)."""
+    if v is None:
+        return None
+    if isinstance(v, float) and math.isnan(v):
+        return v
+    if v is pd.NaT:
+        return None
+    if isinstance(v, pd.Timestamp):
+        return v.to_pydatetime()
+    if hasattr(v, "item"):
+        return v.item()
+    return v
+
+
+def _na(v) -> bool:
+    return v is None or v is pd.NaT or (isinstance(v, float) and math.isnan(v))
+
+
+def _rank(seq, ticker, created) -> tuple:
+    # NULL sorts first in every column of the order.
+    return (
+        not _na(seq), 0 if _na(seq) else int(seq),
+        not _na(ticker), "" if _na(ticker) else ticker,
+        not _na(created), dt.datetime.min if _na(created) else pd.Timestamp(created).to_pydatetime(),
+    )
+
+
+def _field(schema: T.StructType, name: str) -> T.StructField:
+    return next(f for f in schema.fields if f.name == name)
+
+
+def earliest_repeat_changes(
+    stream: DataFrame, keys: Sequence[str], payload: Sequence[str]
+) -> DataFrame:
+    """Signed changes of the earliest row per key (see module docstring).
+
+    `payload` must include the ORDER columns; output columns are
+    sign, keys..., payload... .
+    """
+    keys, payload = list(keys), list(payload)
+    src = stream.select(*keys, *payload)
+    fields = {f.name: f for f in src.schema.fields}
+    state_schema = T.StructType([T.StructField(c, fields[c].dataType) for c in payload])
+    out_schema = T.StructType(
+        [T.StructField("sign", T.IntegerType())] + [T.StructField(c, fields[c].dataType) for c in keys + payload]
+    )
+    pos = {c: i for i, c in enumerate(payload)}
+    columns = ["sign", *keys, *payload]
+
+    def step(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        best, best_rank = None, None
+        for pdf in frames:
+            for row in pdf[payload].itertuples(index=False, name=None):
+                r = _rank(row[pos["sequence"]], row[pos["ticker"]], row[pos["created_at"]])
+                if best is None or r < best_rank:
+                    best, best_rank = row, r
+        if best is None:
+            return
+        new = tuple(_py(v) for v in best)
+        key_vals = tuple(_py(v) for v in key)
+        out = []
+        if state.exists:
+            old = tuple(state.get)
+            if not best_rank < _rank(old[pos["sequence"]], old[pos["ticker"]], old[pos["created_at"]]):
+                return
+            out.append((-1, *key_vals, *old))
+        out.append((1, *key_vals, *new))
+        state.update(new)
+        yield pd.DataFrame(out, columns=columns)
+
+    return src.groupBy(*keys).applyInPandasWithState(
+        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+ALL_COLUMNS = [f.name for f in S.UTTERANCES.fields]
+
+
+def copy_flags(stream: DataFrame) -> DataFrame:
+    """Every arriving row with `_copy` = true when an equal full row arrived before it."""
+    with_json = stream.withColumn("_row", F.to_json(F.struct(*ALL_COLUMNS)))
+    cols = [*ALL_COLUMNS, "_row"]
+    fields = {f.name: f for f in with_json.schema.fields}
+    out_schema = T.StructType([fields[c] for c in ALL_COLUMNS] + [T.StructField("_copy", T.BooleanType())])
+    state_schema = T.StructType(
+        [T.StructField("rows", T.ArrayType(T.StringType())), T.StructField("counts", T.ArrayType(T.LongType()))]
+    )
+
+    def step(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        seen: dict[str, int] = {}
+        if state.exists:
+            rows, counts = state.get
+            seen = dict(zip(rows, counts))
+        out = []
+        for pdf in frames:
+            flags = []
+            for j in pdf["_row"]:
+                n = seen.get(j, 0)
+                flags.append(n > 0)
+                seen[j] = n + 1
+            part = pdf[ALL_COLUMNS].copy()
+            part["_copy"] = flags
+            out.append(part)
+        state.update((list(seen.keys()), [int(v) for v in seen.values()]))
+        yield from out
+
+    return with_json.select(*cols).groupBy(*S.DEDUP_KEYS).applyInPandasWithState(
+        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
+    )
