@@ -302,3 +302,29 @@ def trend_report_batch(spark: SparkSession, folder: str) -> DataFrame:
 
     t = Tables(spark, folder)
     return batch.trend_report_batch(t.utterances, t.report_requests).series
+
+
+def near_duplicate_passages(spark: SparkSession, folder: str) -> DataFrame:
+    from topictrends.operators import near_dup
+
+    return near_dup.near_duplicate_passages(Tables(spark, folder).utterances)
+
+
+def stress_score_model(spark: SparkSession, folder: str) -> DataFrame:
+    from topictrends.models import stress_model
+
+    return stress_model.stress_score_model(Tables(spark, folder).utterances)
+
+
+def topic_tagger(spark: SparkSession, folder: str) -> DataFrame:
+    from topictrends.models import topic_tagger as tt
+
+    t = Tables(spark, folder)
+    return tt.topic_tagger(t.utterances, t.topic_catalog)
+
+
+def ticker_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    from topictrends.models import ticker_clusters
+
+    t = Tables(spark, folder)
+    return ticker_clusters.ticker_profile_clusters(t.utterances, t.topic_catalog)
