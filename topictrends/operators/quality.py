@@ -136,7 +136,7 @@ def removed_repeats(utterances: DataFrame) -> DataFrame:
     the key, so the exact-copy window reuses the same partitioning.
     """
     dedup_w = Window.partitionBy(*S.DEDUP_KEYS).orderBy(
-        F.col("sequence").asc_nulls_first(), F.col("ticker").asc_nulls_first(), F.col("created_at").asc_nulls_first()
+        *[F.col(c).asc_nulls_first() for c in ("sequence", "ticker", "created_at", S.QUARTER_LABEL)]
     )
     copy_w = Window.partitionBy(*S.DEDUP_KEYS, *[c for c in ALL_COLUMNS if c not in S.DEDUP_KEYS]).orderBy(F.lit(1))
     marked = utterances.select(

@@ -58,17 +58,24 @@ def project_detail(df: DataFrame, topics: Sequence[str], threshold: float) -> Da
     ).select(*S.SCALAR_COLUMNS, "topic_pos", F.col("tag.label").alias("topics"))
 
 
+# Rows tied on sequence may differ elsewhere; these columns (where present and
+# scalar) break the tie so that every run keeps the same row.
+TIEBREAK = ("ticker", "created_at", "topics", "calendar_year_quarter")
+
+
 def keep_earliest(
     df: DataFrame,
     keys: Sequence[str] = S.DEDUP_KEYS,
-    tiebreak: Sequence[str] = ("ticker", "created_at"),
+    tiebreak: Sequence[str] = TIEBREAK,
 ) -> DataFrame:
     """Keep the lowest-sequence row (NULL lowest) of every key; NULL and NaN keys are equal.
 
     Planned as a partial WindowGroupLimit before the shuffle, so repeats inside
     one input split are dropped before they are sent.
     """
-    order = [F.col("sequence").asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in tiebreak]
+    types = dict(df.dtypes)
+    usable = [c for c in tiebreak if c in types and not types[c].startswith(("array", "struct", "map"))]
+    order = [F.col("sequence").asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in usable]
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 

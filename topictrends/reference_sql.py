@@ -57,7 +57,8 @@ SEL = f"""sel AS (
 DETAIL = """ranked AS (
   SELECT *, row_number() OVER (
     PARTITION BY id, speaker, text, fs_stress_score
-    ORDER BY sequence NULLS FIRST, ticker NULLS FIRST, created_at NULLS FIRST) AS rn
+    ORDER BY sequence NULLS FIRST, ticker NULLS FIRST, created_at NULLS FIRST, topic NULLS FIRST,
+             calendar_year_quarter NULLS FIRST) AS rn
   FROM sel WHERE topic IS NOT NULL
 ),
 detail AS (
@@ -184,7 +185,8 @@ FILTER_TOPIC_SCORE = f"SELECT * FROM ({EXPLODE_TOPICS}) WHERE topic_score >= CAS
 DEDUP_UTTERANCES = """SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (
     PARTITION BY id, speaker, text, fs_stress_score
-    ORDER BY sequence NULLS FIRST, ticker NULLS FIRST, created_at NULLS FIRST) AS rn
+    ORDER BY sequence NULLS FIRST, ticker NULLS FIRST, created_at NULLS FIRST,
+             calendar_year_quarter NULLS FIRST) AS rn
   FROM utterances) WHERE rn = 1"""
 
 REMOVED_REPEATS = f"""WITH kept AS (
@@ -319,7 +321,8 @@ cdetail AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (
       PARTITION BY id, speaker, text, fs_stress_score
-      ORDER BY sequence NULLS FIRST, ticker NULLS FIRST, created_at NULLS FIRST) AS rn
+      ORDER BY sequence NULLS FIRST, ticker NULLS FIRST, created_at NULLS FIRST, topic NULLS FIRST,
+               calendar_year_quarter NULLS FIRST) AS rn
     FROM csel WHERE topic IS NOT NULL) WHERE rn = 1
 )"""
     return _with(REQ, sel, stats_cte("st", "cdetail", [attribute])) + f"SELECT * FROM st ORDER BY calendar_year_quarter, {attribute}"
@@ -404,7 +407,8 @@ THRESHOLD_SWEEP_COUNTS = _with(
 ) + f"""SELECT thr AS threshold, topic AS topics, count(*) AS passages, count({X}) AS scored FROM (
   SELECT *, row_number() OVER (
     PARTITION BY thr, id, speaker, text, fs_stress_score
-    ORDER BY sequence NULLS FIRST, ticker NULLS FIRST, created_at NULLS FIRST) AS rn
+    ORDER BY sequence NULLS FIRST, ticker NULLS FIRST, created_at NULLS FIRST, topic NULLS FIRST,
+             calendar_year_quarter NULLS FIRST) AS rn
   FROM swept WHERE topic IS NOT NULL) WHERE rn = 1
 GROUP BY thr, topic ORDER BY thr, topic"""
 
@@ -422,7 +426,8 @@ _ALL_TAGS = [
   SELECT s.* EXCLUDE (topics, topic, rn), s.topic AS topics, m.grp AS "group" FROM (
     SELECT *, row_number() OVER (
       PARTITION BY id, speaker, text, fs_stress_score, topic
-      ORDER BY sequence NULLS FIRST, ticker NULLS FIRST, created_at NULLS FIRST) AS rn
+      ORDER BY sequence NULLS FIRST, ticker NULLS FIRST, created_at NULLS FIRST,
+               calendar_year_quarter NULLS FIRST) AS rn
     FROM asel) s LEFT JOIN mem m ON s.ticker = m.ticker
   WHERE s.rn = 1
 )""",
@@ -472,7 +477,8 @@ mdetail AS (
   SELECT * EXCLUDE (topics, topic, rn), topic AS topics FROM (
     SELECT *, row_number() OVER (
       PARTITION BY id, speaker, text, fs_stress_score
-      ORDER BY sequence NULLS FIRST, ticker NULLS FIRST, created_at NULLS FIRST) AS rn
+      ORDER BY sequence NULLS FIRST, ticker NULLS FIRST, created_at NULLS FIRST, topic NULLS FIRST,
+               calendar_year_quarter NULLS FIRST) AS rn
     FROM mraw WHERE topic IS NOT NULL) WHERE rn = 1
 )"""
 

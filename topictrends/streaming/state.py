@@ -56,12 +56,15 @@ def _na(v) -> bool:
     return v is None or v is pd.NaT or (isinstance(v, float) and math.isnan(v))
 
 
-def _rank(seq, ticker, created) -> tuple:
-    # NULL sorts first in every column of the order.
+def _rank(seq, ticker, created, topic=None, label=None) -> tuple:
+    # The batch dedup order: sequence, ticker, created_at, topic, quarter label,
+    # NULL first in every column.
     return (
         not _na(seq), 0 if _na(seq) else int(seq),
         not _na(ticker), "" if _na(ticker) else ticker,
         not _na(created), dt.datetime.min if _na(created) else pd.Timestamp(created).to_pydatetime(),
+        not _na(topic), "" if _na(topic) else topic,
+        not _na(label), "" if _na(label) else label,
     )
 
 
@@ -86,12 +89,18 @@ def earliest_repeat_changes(
     )
     pos = {c: i for i, c in enumerate(payload)}
     columns = ["sign", *keys, *payload]
+    ranked = [pos[c] for c in ("sequence", "ticker", "created_at")] + [
+        pos.get(c) for c in ("topics", "calendar_year_quarter")
+    ]
+
+    def rank_of(row) -> tuple:
+        return _rank(*[row[i] if i is not None else None for i in ranked])
 
     def step(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         best, best_rank = None, None
         for pdf in frames:
             for row in pdf[payload].itertuples(index=False, name=None):
-                r = _rank(row[pos["sequence"]], row[pos["ticker"]], row[pos["created_at"]])
+                r = rank_of(row)
                 if best is None or r < best_rank:
                     best, best_rank = row, r
         if best is None:
@@ -101,7 +110,7 @@ def earliest_repeat_changes(
         out = []
         if state.exists:
             old = tuple(state.get)
-            if not best_rank < _rank(old[pos["sequence"]], old[pos["ticker"]], old[pos["created_at"]]):
+            if not best_rank < rank_of(old):
                 return
             out.append((-1, *key_vals, *old))
         out.append((1, *key_vals, *new))
