@@ -152,7 +152,7 @@ def test_dedup_idempotent_and_partition_independent(spark):
         return sorted((r["id"], r["sequence"]) for r in rows)
 
     assert key(once.collect()) == key(twice.collect()) == key(spread.collect())
-    assert once.count() == len(ROWS) - 2  # (1,2) repeats (1,1); (2,2) repeats (2,1)
+    assert once.count() == len(ROWS) - 3  # (1,2) repeats (1,1), (1,6) repeats (1,5), (2,2) repeats (2,1)
 
 
 def test_ticker_list_drops_null_and_keeps_case(spark):

@@ -25,8 +25,8 @@ def test_series_reads_only_needed_columns(spark, sf001):
     scans = [line for line in plan.splitlines() if line.startswith("ReadSchema:") and "fs_stress_score" in line]
     assert scans
     for line in scans:
-        for unused in ("title", "quarter:", "year:", "date:", "label:"):
-            assert unused not in line.replace("calendar_", ""), line
+        for unused in (",title:", ",quarter:", ",year:", ",date:", ",label:"):
+            assert unused not in line, line
 
 
 def test_no_python_in_request_jobs(spark, sf001):

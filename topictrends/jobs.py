@@ -25,8 +25,9 @@ def _request(t: Tables, request_id: int | None, require_valid: bool = True) -> r
 
 
 def _detail(t: Tables, request_id: int | None) -> DataFrame:
+    """A request's detail rows with the columns the aggregating jobs read."""
     req = _request(t, request_id)
-    return reports.detail_rows(t.utterances, req)
+    return reports.stats_rows(t.utterances, req)
 
 
 # Sources and whole-table jobs
@@ -218,7 +219,7 @@ def key_quarter_grid(
     t = Tables(spark, folder)
     req = _request(t, request_id)
     keys = S.MODE_KEYS[mode or req.grouping]
-    cells = stats.quarterly_stats(reports.detail_rows(t.utterances, req), keys)
+    cells = stats.quarterly_stats(reports.stats_rows(t.utterances, req), keys)
     return gaps.key_quarter_grid(cells, keys).orderBy("group", "topics", S.QUARTER_LABEL)
 
 
@@ -227,14 +228,14 @@ def fill_quarter_gaps(
 ) -> DataFrame:
     t = Tables(spark, folder)
     req = _request(t, request_id)
-    dense = reports.dense_stats(reports.detail_rows(t.utterances, req), mode or req.grouping)
+    dense = reports.dense_stats(reports.stats_rows(t.utterances, req), mode or req.grouping)
     return dense.orderBy("group", "topics", S.QUARTER_LABEL)
 
 
 def topic_series(spark: SparkSession, folder: str, request_id: int | None = None) -> DataFrame:
     t = Tables(spark, folder)
     req = _request(t, request_id)
-    return reports.series(reports.detail_rows(t.utterances, req), S.MODE_TOPICS, req.measure)
+    return reports.series(reports.stats_rows(t.utterances, req), S.MODE_TOPICS, req.measure)
 
 
 def topic_count_series(spark: SparkSession, folder: str, request_id: int | None = None) -> DataFrame:
@@ -244,13 +245,13 @@ def topic_count_series(spark: SparkSession, folder: str, request_id: int | None
 def group_series(spark: SparkSession, folder: str, request_id: int | None = None) -> DataFrame:
     t = Tables(spark, folder)
     req = _request(t, request_id)
-    return reports.series(reports.detail_rows(t.utterances, req), S.MODE_GROUPS, req.measure)
+    return reports.series(reports.stats_rows(t.utterances, req), S.MODE_GROUPS, req.measure)
 
 
 def group_topic_series(spark: SparkSession, folder: str, request_id: int | None = None) -> DataFrame:
     t = Tables(spark, folder)
     req = _request(t, request_id)
-    return reports.series(reports.detail_rows(t.utterances, req), S.MODE_BOTH, req.measure)
+    return reports.series(reports.stats_rows(t.utterances, req), S.MODE_BOTH, req.measure)
 
 
 def quarter_over_quarter_change(spark: SparkSession, folder: str, request_id: int | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from topictrends import schema as S
 from topictrends.functions.columns import WELL_FORMED_LABEL, label_index, missing_as_null, quarter_label
+from topictrends.operators.selection import TIEBREAK
 
 ALL_COLUMNS = [f.name for f in S.UTTERANCES.fields]
 
@@ -136,7 +137,8 @@ def removed_repeats(utterances: DataFrame) -> DataFrame:
     the key, so the exact-copy window reuses the same partitioning.
     """
     dedup_w = Window.partitionBy(*S.DEDUP_KEYS).orderBy(
-        *[F.col(c).asc_nulls_first() for c in ("sequence", "ticker", "created_at", S.QUARTER_LABEL)]
+        F.col("sequence").asc_nulls_first(),
+        *[F.col(c).asc_nulls_first() for c in TIEBREAK if c != "topics"],
     )
     copy_w = Window.partitionBy(*S.DEDUP_KEYS, *[c for c in ALL_COLUMNS if c not in S.DEDUP_KEYS]).orderBy(F.lit(1))
     marked = utterances.select(

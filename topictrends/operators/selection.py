@@ -58,9 +58,12 @@ def project_detail(df: DataFrame, topics: Sequence[str], threshold: float) -> Da
     ).select(*S.SCALAR_COLUMNS, "topic_pos", F.col("tag.label").alias("topics"))
 
 
-# Rows tied on sequence may differ elsewhere; these columns (where present and
-# scalar) break the tie so that every run keeps the same row.
-TIEBREAK = ("ticker", "created_at", "topics", "calendar_year_quarter")
+# Rows tied on sequence may differ elsewhere; these columns (where present)
+# break the tie so that every run keeps the same row.
+TIEBREAK = (
+    "ticker", "created_at", "topics", "calendar_year_quarter", "calendar_year", "calendar_quarter",
+    "date", "label", "quarter", "year", "title",
+)
 
 
 def keep_earliest(
@@ -74,7 +77,7 @@ def keep_earliest(
     one input split are dropped before they are sent.
     """
     types = dict(df.dtypes)
-    usable = [c for c in tiebreak if c in types and not types[c].startswith(("array", "struct", "map"))]
+    usable = [c for c in tiebreak if c in types and not types[c].startswith("map")]
     order = [F.col("sequence").asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in usable]
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")

@@ -16,6 +16,10 @@ from topictrends.operators import gaps, stats
 from topictrends.operators.selection import keep_earliest
 
 
+# Passage columns the market jobs read (the dedup window blocks pruning).
+MARKET_COLUMNS = ["id", "sequence", "ticker", "speaker", "text", S.SCORE, "created_at", *S.CALENDAR_COLUMNS]
+
+
 def catalog_labels(catalog: DataFrame) -> Column:
     """All catalog labels as one array value (a scalar subquery)."""
     return catalog.select(F.collect_set("label")).scalar()
@@ -28,8 +32,8 @@ def market_detail_rows(utterances: DataFrame, catalog: DataFrame, threshold: flo
     first = F.get(qualifying_tags(F.col("_labels"), threshold), 0)["label"]
     df = (
         utterances.where(F.col("ticker").isNotNull())
-        .select(*S.SCALAR_COLUMNS, "topics", catalog_labels(catalog).alias("_labels"))
-        .select(*S.SCALAR_COLUMNS, first.alias("topics"))
+        .select(*MARKET_COLUMNS, "topics", catalog_labels(catalog).alias("_labels"))
+        .select(*MARKET_COLUMNS, first.alias("topics"))
         .where(F.col("topics").isNotNull())
     )
     return keep_earliest(df)

@@ -38,12 +38,26 @@ def selected_rows(utterances: DataFrame, req: Request) -> DataFrame:
     return first_topic(df, req.topics, req.threshold)
 
 
-def detail_rows(utterances: DataFrame, req: Request) -> DataFrame:
-    """The detail rows of a request, unordered: one topic per kept passage, with its group."""
-    kept = keep_earliest(selected_rows(utterances, req))
-    return kept.select(
-        *S.SCALAR_COLUMNS, "topics", group_of(F.col("ticker"), req.membership).alias("group")
-    )
+# Columns the aggregating jobs read; the dedup window does not let Catalyst
+# prune the others, so these jobs select them before it.
+STATS_COLUMNS = ["id", "sequence", "ticker", "speaker", "text", S.SCORE, "created_at", *S.CALENDAR_COLUMNS, "topics"]
+
+
+def detail_rows(utterances: DataFrame, req: Request, columns: Sequence[str] | None = None) -> DataFrame:
+    """The detail rows of a request, unordered: one topic per kept passage, with its group.
+
+    With `columns`, only those passage columns are read and returned (plus
+    topics and group); ties between repeats are then broken on them alone.
+    """
+    source = utterances if columns is None else utterances.select(*columns)
+    kept = keep_earliest(selected_rows(source, req))
+    scalars = [c for c in S.SCALAR_COLUMNS if columns is None or c in columns]
+    return kept.select(*scalars, "topics", group_of(F.col("ticker"), req.membership).alias("group"))
+
+
+def stats_rows(utterances: DataFrame, req: Request) -> DataFrame:
+    """The detail rows reduced to what the stats, series and profiles read."""
+    return detail_rows(utterances, req, STATS_COLUMNS)
 
 
 def detail_table(utterances: DataFrame, req: Request) -> DataFrame:
@@ -102,11 +116,12 @@ def trend_report(utterances: DataFrame, req: Request) -> TrendReport:
     """Run one valid request: detail table, sorted topics and the series of its mode."""
     req.require_valid()
     detail = detail_rows(utterances, req)
-    count_series = series(detail, S.MODE_TOPICS, "count") if req.grouping == S.MODE_TOPICS else None
+    narrow = stats_rows(utterances, req)
+    count_series = series(narrow, S.MODE_TOPICS, "count") if req.grouping == S.MODE_TOPICS else None
     return TrendReport(
         detail=detail.orderBy(*[F.col(c).asc_nulls_first() for c in DETAIL_ORDER]),
-        topics=distinct_topics(detail),
-        series=trend_series(detail, req.grouping, req.measure),
+        topics=distinct_topics(narrow),
+        series=trend_series(narrow, req.grouping, req.measure),
         count_series=count_series,
     )
 
@@ -120,7 +135,7 @@ def stats_with_companies(
     a dimension joined on ticker (broadcast when small, shuffled otherwise).
     """
     dim = companies.where(F.col(attribute).isNotNull()).select("ticker", attribute)
-    df = filter_quarter_range(utterances, req.start_label, req.end_label)
+    df = filter_quarter_range(utterances.select(*STATS_COLUMNS), req.start_label, req.end_label)
     df = first_topic(df, req.topics, req.threshold)
     df = df.join(dim, "ticker", "inner")
     kept = keep_earliest(df)

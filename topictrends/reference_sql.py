@@ -58,7 +58,8 @@ DETAIL = """ranked AS (
   SELECT *, row_number() OVER (
     PARTITION BY id, speaker, text, fs_stress_score
     ORDER BY sequence NULLS FIRST, ticker NULLS FIRST, created_at NULLS FIRST, topic NULLS FIRST,
-             calendar_year_quarter NULLS FIRST) AS rn
+             calendar_year_quarter NULLS FIRST,
+             calendar_year NULLS FIRST, calendar_quarter NULLS FIRST, date NULLS FIRST, label NULLS FIRST, quarter NULLS FIRST, year NULLS FIRST, title NULLS FIRST) AS rn
   FROM sel WHERE topic IS NOT NULL
 ),
 detail AS (
@@ -185,8 +186,9 @@ FILTER_TOPIC_SCORE = f"SELECT * FROM ({EXPLODE_TOPICS}) WHERE topic_score >= CAS
 DEDUP_UTTERANCES = """SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (
     PARTITION BY id, speaker, text, fs_stress_score
-    ORDER BY sequence NULLS FIRST, ticker NULLS FIRST, created_at NULLS FIRST,
-             calendar_year_quarter NULLS FIRST) AS rn
+    ORDER BY sequence NULLS FIRST, ticker NULLS FIRST, created_at NULLS FIRST, topics NULLS FIRST,
+             calendar_year_quarter NULLS FIRST,
+             calendar_year NULLS FIRST, calendar_quarter NULLS FIRST, date NULLS FIRST, label NULLS FIRST, quarter NULLS FIRST, year NULLS FIRST, title NULLS FIRST) AS rn
   FROM utterances) WHERE rn = 1"""
 
 REMOVED_REPEATS = f"""WITH kept AS (
@@ -322,7 +324,8 @@ cdetail AS (
     SELECT *, row_number() OVER (
       PARTITION BY id, speaker, text, fs_stress_score
       ORDER BY sequence NULLS FIRST, ticker NULLS FIRST, created_at NULLS FIRST, topic NULLS FIRST,
-               calendar_year_quarter NULLS FIRST) AS rn
+               calendar_year_quarter NULLS FIRST,
+             calendar_year NULLS FIRST, calendar_quarter NULLS FIRST, date NULLS FIRST, label NULLS FIRST, quarter NULLS FIRST, year NULLS FIRST, title NULLS FIRST) AS rn
     FROM csel WHERE topic IS NOT NULL) WHERE rn = 1
 )"""
     return _with(REQ, sel, stats_cte("st", "cdetail", [attribute])) + f"SELECT * FROM st ORDER BY calendar_year_quarter, {attribute}"
@@ -408,7 +411,8 @@ THRESHOLD_SWEEP_COUNTS = _with(
   SELECT *, row_number() OVER (
     PARTITION BY thr, id, speaker, text, fs_stress_score
     ORDER BY sequence NULLS FIRST, ticker NULLS FIRST, created_at NULLS FIRST, topic NULLS FIRST,
-             calendar_year_quarter NULLS FIRST) AS rn
+             calendar_year_quarter NULLS FIRST,
+             calendar_year NULLS FIRST, calendar_quarter NULLS FIRST, date NULLS FIRST, label NULLS FIRST, quarter NULLS FIRST, year NULLS FIRST, title NULLS FIRST) AS rn
   FROM swept WHERE topic IS NOT NULL) WHERE rn = 1
 GROUP BY thr, topic ORDER BY thr, topic"""
 
@@ -427,7 +431,8 @@ _ALL_TAGS = [
     SELECT *, row_number() OVER (
       PARTITION BY id, speaker, text, fs_stress_score, topic
       ORDER BY sequence NULLS FIRST, ticker NULLS FIRST, created_at NULLS FIRST,
-               calendar_year_quarter NULLS FIRST) AS rn
+               calendar_year_quarter NULLS FIRST,
+             calendar_year NULLS FIRST, calendar_quarter NULLS FIRST, date NULLS FIRST, label NULLS FIRST, quarter NULLS FIRST, year NULLS FIRST, title NULLS FIRST) AS rn
     FROM asel) s LEFT JOIN mem m ON s.ticker = m.ticker
   WHERE s.rn = 1
 )""",
@@ -478,7 +483,8 @@ mdetail AS (
     SELECT *, row_number() OVER (
       PARTITION BY id, speaker, text, fs_stress_score
       ORDER BY sequence NULLS FIRST, ticker NULLS FIRST, created_at NULLS FIRST, topic NULLS FIRST,
-               calendar_year_quarter NULLS FIRST) AS rn
+               calendar_year_quarter NULLS FIRST,
+             calendar_year NULLS FIRST, calendar_quarter NULLS FIRST, date NULLS FIRST, label NULLS FIRST, quarter NULLS FIRST, year NULLS FIRST, title NULLS FIRST) AS rn
     FROM mraw WHERE topic IS NOT NULL) WHERE rn = 1
 )"""
 

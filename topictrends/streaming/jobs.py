@@ -94,7 +94,8 @@ def market_candidates(stream: DataFrame, catalog: DataFrame, threshold: float =
     )
 
 
-STAT_PAYLOAD = ["sequence", "ticker", "created_at", *S.CALENDAR_COLUMNS, "topics", "group"]
+STAT_PAYLOAD = ["sequence", "ticker", "created_at", *S.CALENDAR_COLUMNS, "topics", "group",
+                "date", "label", "quarter", "year", "title"]
 DETAIL_PAYLOAD = [c for c in [*S.SCALAR_COLUMNS, "topics", "group"] if c not in S.DEDUP_KEYS]
 
 

@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from topictrends import schema as S
+from topictrends.operators.selection import TIEBREAK
 
 ORDER = ["sequence", "ticker", "created_at"]
 
@@ -56,16 +57,17 @@ def _na(v) -> bool:
     return v is None or v is pd.NaT or (isinstance(v, float) and math.isnan(v))
 
 
-def _rank(seq, ticker, created, topic=None, label=None) -> tuple:
-    # The batch dedup order: sequence, ticker, created_at, topic, quarter label,
-    # NULL first in every column.
-    return (
-        not _na(seq), 0 if _na(seq) else int(seq),
-        not _na(ticker), "" if _na(ticker) else ticker,
-        not _na(created), dt.datetime.min if _na(created) else pd.Timestamp(created).to_pydatetime(),
-        not _na(topic), "" if _na(topic) else topic,
-        not _na(label), "" if _na(label) else label,
-    )
+def _sortable(v):
+    if isinstance(v, (pd.Timestamp, dt.datetime)):
+        return pd.Timestamp(v).to_pydatetime()
+    if hasattr(v, "item"):
+        return v.item()
+    return v
+
+
+def _rank(*values) -> tuple:
+    # The batch dedup order (sequence, then the tie-break columns), NULL first.
+    return tuple((not _na(v), None if _na(v) else _sortable(v)) for v in values)
 
 
 def _field(schema: T.StructType, name: str) -> T.StructField:
@@ -81,7 +83,13 @@ def earliest_repeat_changes(
     sign, keys..., payload... .
     """
     keys, payload = list(keys), list(payload)
-    src = stream.select(*keys, *payload)
+    # Arrow turns NaN into NULL on the way back from pandas; double keys carry
+    # a NaN flag through the state and get their NaN back afterwards.
+    dtypes = dict(stream.select(*keys).dtypes)
+    nan_keys = [k for k in keys if dtypes[k] == "double"]
+    flags = [F.isnan(k).alias(f"_nan_{k}") for k in nan_keys]
+    src = stream.select(*keys, *payload, *flags)
+    payload = payload + [f"_nan_{k}" for k in nan_keys]
     fields = {f.name: f for f in src.schema.fields}
     state_schema = T.StructType([T.StructField(c, fields[c].dataType) for c in payload])
     out_schema = T.StructType(
@@ -89,12 +97,10 @@ def earliest_repeat_changes(
     )
     pos = {c: i for i, c in enumerate(payload)}
     columns = ["sign", *keys, *payload]
-    ranked = [pos[c] for c in ("sequence", "ticker", "created_at")] + [
-        pos.get(c) for c in ("topics", "calendar_year_quarter")
-    ]
+    ranked = [pos[c] for c in ("sequence", *TIEBREAK) if c in pos]
 
     def rank_of(row) -> tuple:
-        return _rank(*[row[i] if i is not None else None for i in ranked])
+        return _rank(*[row[i] for i in ranked])
 
     def step(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         best, best_rank = None, None
@@ -117,9 +123,13 @@ def earliest_repeat_changes(
         state.update(new)
         yield pd.DataFrame(out, columns=columns)
 
-    return src.groupBy(*keys).applyInPandasWithState(
+    changes = src.groupBy(*keys).applyInPandasWithState(
         step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
     )
+    for k in nan_keys:
+        flag = F.coalesce(F.col(f"_nan_{k}"), F.lit(False))
+        changes = changes.withColumn(k, F.when(flag, F.lit(float("nan"))).otherwise(F.col(k))).drop(f"_nan_{k}")
+    return changes
 
 
 ALL_COLUMNS = [f.name for f in S.UTTERANCES.fields]
