@@ -4,7 +4,9 @@ Everything here runs on the aggregated stats, whose size is bounded by the
 request (its keys times its quarters), never by the passage table. The grid
 is generated by exploding per-request arrays of observed key values and
 years, so no join multiplies rows; the gap fill is one equi-join of that grid
-with the stats.
+with the stats. The stats are checkpointed first, so the bounds, the grid and
+the values all read one small materialised result instead of re-running the
+scan and dedup behind it.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 from topictrends import schema as S
 from topictrends.functions.columns import quarter_label
+from topictrends.session import materialize
 
 ALL_KEYS = ["group", "topics"]
 
@@ -95,6 +98,7 @@ def fill_quarter_gaps(stats: DataFrame, keys: Sequence[str], by: Sequence[str] =
 
     Stats rows whose label is not a spine label find no grid row and drop out.
     """
+    stats = materialize(stats)
     grid = key_quarter_grid(stats, keys, by)
     join_cols = [*by, *ALL_KEYS, S.QUARTER_LABEL]
     cells = guard_unique_labels(_with_all_keys(stats, keys), ALL_KEYS, by).select(

@@ -26,6 +26,7 @@ from topictrends.operators.selection import (
     keep_earliest,
 )
 from topictrends.plans.request import Request
+from topictrends.session import materialize
 
 DETAIL_COLUMNS = [*S.SCALAR_COLUMNS, "topics", "group"]
 DETAIL_ORDER = ["calendar_year", "calendar_quarter", "id", "sequence"]
@@ -171,6 +172,7 @@ def rolling_four_quarter_avg(detail: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("_rows"),
         )
     )
+    cells = materialize(cells)
     grid = gaps.key_quarter_grid(cells, ["topics"])
     placed = grid.join(
         cells.select(

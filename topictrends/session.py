@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Adaptive execution re-plans joins and shuffle partition counts from runtime
 # sizes, splits skewed join partitions, and turns small joins into broadcasts.
@@ -11,6 +11,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -31,3 +32,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs that cut lineage need a shared folder")
     return d
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small intermediate once and cut its lineage (reliable checkpoint).
+
+    Used where one aggregate feeds several branches of a plan (bounds, grid and
+    values of the gap fill), so the passage table is scanned and shuffled once.
+    The data lands in the cluster's shared checkpoint folder.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_dir(df.sparkSession))
+    return df.checkpoint(eager=True)
