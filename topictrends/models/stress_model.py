@@ -18,6 +18,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topictrends.session import spread
+
 from topictrends import schema as S
 from topictrends.functions.columns import missing_as_null
 
@@ -76,7 +78,7 @@ class StressModel:
 def fit(utterances: DataFrame, split: str = SPLIT_LABEL) -> StressModel:
     # The optimiser passes over the training rows many times; keep their
     # features in executor memory (spilling to disk) for the fit only.
-    train = training_rows(utterances, split).persist()
+    train = spread(training_rows(utterances, split)).persist()
     try:
         return StressModel(pipeline().fit(train))
     finally:

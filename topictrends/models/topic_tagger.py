@@ -25,6 +25,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topictrends.session import spread
+
 NUM_FEATURES = 1 << 14
 CONTEXT = ["id", "sequence", "text", "ticker", "label"]
 
@@ -71,7 +73,7 @@ def _topic_labels(model: PipelineModel) -> list[str]:
 
 
 def fit(utterances: DataFrame, catalog: DataFrame) -> PipelineModel:
-    train = labelled_rows(utterances, catalog).persist()
+    train = spread(labelled_rows(utterances, catalog)).persist()
     try:
         return pipeline().fit(train)
     finally:

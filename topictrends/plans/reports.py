@@ -202,26 +202,37 @@ SWEEP_THRESHOLDS = [0.5, 0.6, 0.7, 0.8, 0.9, 0.95]
 def threshold_sweep_counts(
     utterances: DataFrame, req: Request, thresholds: Sequence[float] = SWEEP_THRESHOLDS
 ) -> DataFrame:
-    """Detail-row counts per topic for each threshold, from one scan and one dedup shuffle."""
-    df = filter_tickers(utterances, req.tickers)
+    """Detail-row counts per topic for each threshold, from one scan and one shuffle.
+
+    Passages are grouped once by dedup key; for every threshold the group keeps
+    the earliest row whose tags qualify at that threshold (min over a struct
+    led by sequence, NULL first, then the tie-break columns), so the text is
+    shuffled once rather than once per threshold.
+    """
+    df = filter_tickers(utterances.select(*STATS_COLUMNS), req.tickers)
     df = filter_quarter_range(df, req.start_label, req.end_label)
+    labels = [F.get(qualifying_tags(list(req.topics), t), 0)["label"] for t in thresholds]
+    lowest = min(range(len(thresholds)), key=lambda i: thresholds[i])
+    df = df.select(*S.DEDUP_KEYS, "sequence", "ticker", "created_at", *S.CALENDAR_COLUMNS,
+                   *[lab.alias(f"_t{i}") for i, lab in enumerate(labels)])
+    # A tag qualifying at any threshold qualifies at the lowest one.
+    df = df.where(F.col(f"_t{lowest}").isNotNull())
+
+    def winner(i: int):
+        topic = F.col(f"_t{i}")
+        order = F.struct("sequence", "ticker", "created_at", topic.alias("topic"),
+                         S.QUARTER_LABEL, "calendar_year", "calendar_quarter")
+        return F.min(F.when(topic.isNotNull(), order)).alias(f"_w{i}")
+
+    winners = df.groupBy(*S.DEDUP_KEYS).agg(*[winner(i) for i in range(len(thresholds))])
     per_t = F.array(
-        *[
-            F.struct(
-                F.lit(float(t)).alias("threshold"),
-                F.get(qualifying_tags(list(req.topics), t), 0)["label"].alias("topics"),
-            )
-            for t in thresholds
-        ]
-    )
-    swept = (
-        df.select(*S.DEDUP_KEYS, "sequence", "ticker", "created_at", F.explode(per_t).alias("_t"))
-        .select(*S.DEDUP_KEYS, "sequence", "ticker", "created_at", "_t.threshold", "_t.topics")
-        .where(F.col("topics").isNotNull())
+        *[F.struct(F.lit(float(t)).alias("threshold"), F.col(f"_w{i}.topic").alias("topics"))
+          for i, t in enumerate(thresholds)]
     )
-    kept = keep_earliest(swept, ["threshold", *S.DEDUP_KEYS])
+    swept = winners.select(S.SCORE, F.explode(per_t).alias("_s")).select(S.SCORE, "_s.threshold", "_s.topics")
     return (
-        kept.groupBy("threshold", "topics")
+        swept.where(F.col("topics").isNotNull())
+        .groupBy("threshold", "topics")
         .agg(
             F.count(F.lit(1)).alias("passages"),
             F.count(missing_as_null(F.col(S.SCORE))).alias("scored"),

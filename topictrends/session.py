@@ -45,3 +45,16 @@ def materialize(df: DataFrame) -> DataFrame:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(checkpoint_dir(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin rows over the default parallelism when a scan gives fewer splits.
+
+    Heavy per-row work (Python text normalisation, feature hashing) otherwise
+    runs in one task when a table is a single Parquet row group. On a large
+    table the scan already has more splits than cores and nothing changes.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
