@@ -20,8 +20,9 @@ from topictrends.sources.tables import Tables
 
 def _request(t: Tables, request_id: int | None, require_valid: bool = True) -> rq.Request:
     requests = t.report_requests
-    rid = rq.first_valid_request_id(requests) if request_id is None else request_id
-    return rq.load_request(requests, rid, require_valid=require_valid)
+    if request_id is None:
+        return rq.first_valid_request(requests)
+    return rq.load_request(requests, request_id, require_valid=require_valid)
 
 
 def _detail(t: Tables, request_id: int | None) -> DataFrame:

@@ -195,6 +195,14 @@ def load_request(requests: DataFrame, request_id: int, require_valid: bool = Tru
     return req.require_valid() if require_valid else req
 
 
+def first_valid_request(requests: DataFrame) -> Request:
+    """The valid request with the smallest request_id, read in one small job."""
+    rows = valid_requests(requests).orderBy("request_id").limit(1).collect()
+    if not rows:
+        raise InvalidRequest("the request log holds no valid request")
+    return Request.from_row(rows[0]).require_valid()
+
+
 def first_valid_request_id(requests: DataFrame) -> int:
     """The smallest request_id that passes validation (the jobs' default request)."""
     row = valid_requests(requests).agg(F.min("request_id").alias("r")).first()
