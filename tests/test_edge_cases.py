@@ -203,3 +203,22 @@ def test_validate_utterances_rules(spark):
     rules = sorted(r["rule"] for r in quality.validate_utterances(df, companies).collect())
     base = ["bad_score", "bad_tag", "null_sequence", "unknown_ticker"]
     assert rules == sorted(base * 2 + ["repeated_row"])
+
+
+def test_heavily_copied_rows_are_spread_and_counted(spark, monkeypatch):
+    rows = [utterance(9, 1, "AAA", "x", "t", 0.5, "2020 Q2", [tag("Earnings", 0.95)])] * 7 + [
+        utterance(9, 2, "ZZZ", "x", "u", 0.5, "2020 Q2", [])
+    ] * 3
+    df = spark.createDataFrame(rows, S.UTTERANCES)
+    companies = spark.createDataFrame([("AAA", "n", "s", "i", 12, 2000)], S.COMPANIES)
+
+    def rules():
+        return sorted((r["sequence"], r["rule"]) for r in quality.validate_utterances(df, companies).collect())
+
+    whole = rules()
+    monkeypatch.setattr(quality, "COPY_CHUNK", 2)
+    assert rules() == whole
+    assert whole.count((1, "repeated_row")) == 6 and whole.count((2, "repeated_row")) == 2
+    assert whole.count((2, "unknown_ticker")) == 3 and whole.count((2, "no_topics")) == 3
+    audit = {r["ticker"]: (r["rows"], r["kept"], r["removed"], r["exact_copies"]) for r in quality.removed_repeats(df).collect()}
+    assert audit == {"AAA": (7, 1, 6, 6), "ZZZ": (3, 1, 2, 2)}

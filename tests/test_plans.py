@@ -21,7 +21,8 @@ def test_request_filters_reach_the_scan(spark, sf001):
 
 
 def test_series_reads_only_needed_columns(spark, sf001):
-    plan = _formatted(jobs.trend_report(spark, sf001))
+    # The series read a checkpoint of these stats; the stats job holds the scan.
+    plan = _formatted(jobs.stats_by_group_topic(spark, sf001))
     scans = [line for line in plan.splitlines() if line.startswith("ReadSchema:") and "fs_stress_score" in line]
     assert scans
     for line in scans:
@@ -29,6 +30,11 @@ def test_series_reads_only_needed_columns(spark, sf001):
             assert unused not in line, line
 
 
+def test_series_read_the_checkpointed_stats(spark, sf001):
+    plan = _formatted(jobs.trend_report(spark, sf001))
+    assert "Scan parquet" not in plan and "ExistingRDD" in plan
+
+
 def test_no_python_in_request_jobs(spark, sf001):
     for name in ("detail_table", "trend_report", "stats_all_modes", "market_topic_stats", "validate_utterances"):
         plan = _plan(getattr(jobs, name)(spark, sf001))

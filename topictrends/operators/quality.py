@@ -7,12 +7,12 @@ full, one shuffle on the dedup key that later windows reuse.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topictrends import schema as S
 from topictrends.functions.columns import WELL_FORMED_LABEL, label_index, missing_as_null, quarter_label
-from topictrends.operators.selection import TIEBREAK
+from topictrends.operators.selection import keep_earliest
 
 ALL_COLUMNS = [f.name for f in S.UTTERANCES.fields]
 
@@ -67,25 +67,67 @@ def with_known_ticker(utterances: DataFrame, companies: DataFrame) -> DataFrame:
     return utterances.join(known, utterances["ticker"] == known["_known"], "left")
 
 
+# Copies re-emitted per task when one stored row is repeated many times.
+COPY_CHUNK = 100_000
+
+
+def distinct_rows(utterances: DataFrame) -> DataFrame:
+    """Distinct stored rows with their copy count `_n`.
+
+    A hash aggregate on every column: copies collapse inside each task before
+    the shuffle, so a row stored a million times costs one row per task.
+    """
+    return utterances.groupBy(*ALL_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def _copies(df: DataFrame) -> DataFrame:
+    """One row per stored copy (`_n` of them) with `_copy` true for all but the first.
+
+    Rows repeated more than COPY_CHUNK times are cut into chunks that are spread
+    over tasks before they are expanded, so no task emits a huge group alone.
+    """
+    few = df.where(F.col("_n") <= COPY_CHUNK)
+    many = df.where(F.col("_n") > COPY_CHUNK)
+    chunks = F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / COPY_CHUNK).cast("long"))
+    spread_many = (
+        many.select("*", F.explode(chunks).alias("_chunk"))
+        .repartition("_chunk", *S.DEDUP_KEYS)
+        .select(
+            "*",
+            F.explode(
+                F.sequence(
+                    F.col("_chunk") * COPY_CHUNK,
+                    F.least(F.col("_n"), (F.col("_chunk") + 1) * COPY_CHUNK) - 1,
+                )
+            ).alias("_copy_no"),
+        )
+        .drop("_chunk")
+    )
+    spread_few = few.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n") - 1)).alias("_copy_no"))
+    return spread_few.unionByName(spread_many).withColumn("_copy", F.col("_copy_no") > 0)
+
+
 def validate_utterances(utterances: DataFrame, companies: DataFrame) -> DataFrame:
-    """One row per stored row and broken rule; repeated_row for every copy after the first."""
-    df = with_known_ticker(utterances, companies)
-    w = Window.partitionBy(*ALL_COLUMNS).orderBy(F.lit(1))
-    df = df.withColumn("_copy", F.row_number().over(w) > 1)
-    flags = rule_flags(df) + [("repeated_row", F.col("_copy"))]
-    rules = F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in flags]))
-    return df.select(
-        "id", "sequence", "ticker", S.QUARTER_LABEL, "created_at", F.explode(rules).alias("rule")
+    """One row per stored row and broken rule; repeated_row for every copy after the first.
+
+    Rules are evaluated once per distinct row, then its copies are re-emitted.
+    """
+    df = with_known_ticker(distinct_rows(utterances), companies)
+    rules = F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in rule_flags(df)]))
+    flagged = df.select("id", "sequence", "ticker", S.QUARTER_LABEL, "created_at", "_n", rules.alias("_rules"))
+    flagged = flagged.where((F.size("_rules") > 0) | (F.col("_n") > 1))
+    copies = _copies(flagged)
+    all_rules = F.when(F.col("_copy"), F.array_append("_rules", F.lit("repeated_row"))).otherwise(F.col("_rules"))
+    return copies.select(
+        "id", "sequence", "ticker", S.QUARTER_LABEL, "created_at", F.explode(all_rules).alias("rule")
     )
 
 
 def clean_rows(utterances: DataFrame, companies: DataFrame) -> DataFrame:
-    """The stored rows that break no rule, unchanged."""
-    df = with_known_ticker(utterances, companies)
-    w = Window.partitionBy(*ALL_COLUMNS).orderBy(F.lit(1))
-    df = df.withColumn("_copy", F.row_number().over(w) > 1)
+    """The stored rows that break no rule, unchanged (first copies only)."""
+    df = with_known_ticker(distinct_rows(utterances), companies)
     broken = F.lit(False)
-    for _, c in rule_flags(df) + [("repeated_row", F.col("_copy"))]:
+    for _, c in rule_flags(df):
         broken = broken | c
     return df.where(~broken).select(*ALL_COLUMNS)
 
@@ -133,30 +175,27 @@ def unknown_topic_labels(utterances: DataFrame, catalog: DataFrame) -> DataFrame
 def removed_repeats(utterances: DataFrame) -> DataFrame:
     """Per ticker and label: stored rows, rows kept by dedup, rows removed, exact copies.
 
-    One shuffle on the dedup key: rows equal in all columns are also equal in
-    the key, so the exact-copy window reuses the same partitioning.
+    Exact copies collapse first in a pre-aggregated group-by on every column;
+    dedup then runs on the distinct rows with the partial top-1 limit before
+    its shuffle, so neither a heavily copied row nor a heavily repeated
+    passage lands whole in one task.
     """
-    dedup_w = Window.partitionBy(*S.DEDUP_KEYS).orderBy(
-        F.col("sequence").asc_nulls_first(),
-        *[F.col(c).asc_nulls_first() for c in TIEBREAK if c != "topics"],
+    rows = distinct_rows(utterances)
+    stored = rows.groupBy("ticker", S.QUARTER_LABEL).agg(
+        F.sum("_n").alias("rows"), F.sum(F.col("_n") - 1).alias("exact_copies")
     )
-    copy_w = Window.partitionBy(*S.DEDUP_KEYS, *[c for c in ALL_COLUMNS if c not in S.DEDUP_KEYS]).orderBy(F.lit(1))
-    marked = utterances.select(
-        "ticker",
-        S.QUARTER_LABEL,
-        (F.row_number().over(dedup_w) == 1).alias("_kept"),
-        (F.row_number().over(copy_w) > 1).alias("_copy"),
+    winners = keep_earliest(rows.drop("_n"))
+    kept = winners.groupBy(F.col("ticker").alias("_k_ticker"), F.col(S.QUARTER_LABEL).alias("_k_label")).agg(
+        F.count(F.lit(1)).alias("kept")
     )
+    on = F.col("ticker").eqNullSafe(F.col("_k_ticker")) & F.col(S.QUARTER_LABEL).eqNullSafe(F.col("_k_label"))
     return (
-        marked.groupBy("ticker", S.QUARTER_LABEL)
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count(F.when(F.col("_kept"), F.lit(1))).alias("kept"),
-            F.count(F.when(F.col("_copy"), F.lit(1))).alias("exact_copies"),
-        )
+        stored.join(kept, on, "left")
         .select(
-            "ticker", S.QUARTER_LABEL, "rows", "kept",
-            (F.col("rows") - F.col("kept")).alias("removed"), "exact_copies",
+            "ticker", S.QUARTER_LABEL, F.col("rows").cast("long").alias("rows"),
+            F.coalesce("kept", F.lit(0)).cast("long").alias("kept"),
+            (F.col("rows") - F.coalesce("kept", F.lit(0))).cast("long").alias("removed"),
+            F.col("exact_copies").cast("long").alias("exact_copies"),
         )
         .orderBy(F.col("ticker").asc_nulls_first(), F.col(S.QUARTER_LABEL).asc_nulls_first())
     )
