@@ -35,3 +35,13 @@ def test_ticker_clusters_cover_profiled_tickers(spark, sf0001):
     tickers = [r["ticker"] for r in rows]
     assert len(tickers) == len(set(tickers)) > 0
     assert {r["cluster"] for r in rows} <= set(range(5))
+
+
+def test_topic_tagger_holdout_beats_chance(spark, sf001):
+    from topictrends.models import topic_tagger as tt
+
+    t = Tables(spark, sf001)
+    labels = t.topic_catalog.count()
+    out = tt.holdout_accuracy(t.utterances, t.topic_catalog)
+    assert out["rows"] > 100
+    assert out["accuracy"] > 2.0 / labels, out
