@@ -6,9 +6,11 @@ into the tag test, and dedup, stats, spine and gap fill are partitioned by
 request_id. The passage table is scanned once for all requests.
 
 The membership join is the step that multiplies rows (a passage serves every
-request listing its ticker). Membership is broadcast only when its row count
-is below a checked bound; otherwise both sides are salted so that the
-busiest ticker, which most requests list, is spread over many tasks.
+request listing its ticker). Membership (request_id, ticker, group) is
+broadcast only when its row count is below a checked bound; otherwise both
+sides are salted so that the busiest ticker, which most requests list, is
+spread over many tasks. Request parameters, whose topic lists make rows
+wider, join afterwards on request_id behind their own row bound.
 """
 
 from __future__ import annotations
@@ -24,8 +26,11 @@ from topictrends.operators import gaps
 from topictrends.operators.selection import keep_earliest
 from topictrends.plans import request as rq
 
-# Largest membership (request, ticker) row count that is broadcast.
-BROADCAST_MEMBERSHIP_ROWS = 2_000_000
+# Largest membership (request_id, ticker, group) row count that is broadcast
+# (three short columns, so about 100 MB at the bound).
+BROADCAST_MEMBERSHIP_ROWS = 1_000_000
+# Largest number of valid requests whose parameters (topic lists included) are broadcast.
+BROADCAST_REQUEST_ROWS = 100_000
 # Salt buckets for the shuffled membership join.
 SALT_BUCKETS = 32
 
@@ -57,14 +62,20 @@ def membership_join(passages: DataFrame, members: DataFrame, broadcast_rows: int
     return salted.join(spread, ["ticker", "_salt"], "inner").drop("_salt")
 
 
+def _with_params(paired: DataFrame, params: DataFrame) -> DataFrame:
+    """Attach each request's parameters; broadcast when the request count is within bound."""
+    side = F.broadcast(params) if fits(params, BROADCAST_REQUEST_ROWS) else params
+    return paired.join(side, "request_id", "inner")
+
+
 def batch_detail(utterances: DataFrame, requests: DataFrame, **join_opts) -> DataFrame:
     """Detail rows of every valid request: request_id, group, topic and the passage columns."""
     params = _request_params(requests)
-    members = rq.group_membership(requests).join(params, "request_id", "inner")
+    members = rq.group_membership(requests).join(params.select("request_id"), "request_id", "left_semi")
     passages = utterances.where(
         F.col("ticker").isNotNull() & F.col(S.QUARTER_LABEL).isNotNull() & (F.size("topics") > 0)
     ).select("id", "sequence", "ticker", "speaker", "text", S.SCORE, *S.CALENDAR_COLUMNS, "created_at", "topics")
-    paired = membership_join(passages, members, **join_opts).where(
+    paired = _with_params(membership_join(passages, members, **join_opts), params).where(
         F.col(S.QUARTER_LABEL).between(F.col("_start"), F.col("_end"))
     )
     first = F.get(qualifying_tags(F.col("_req_topics"), F.col("_req_threshold")), 0)["label"]
@@ -95,7 +106,7 @@ def trend_report_batch(utterances: DataFrame, requests: DataFrame, **join_opts)
     )
     dense = gaps.fill_quarter_gaps(cells, ["group", "topics"], by=["request_id"])
     params = _request_params(requests).select("request_id", "measure", "grouping")
-    series = dense.join(params, "request_id", "inner").select(
+    series = _with_params(dense, params).select(
         "request_id",
         "group",
         "topics",
