@@ -1,8 +1,10 @@
 """A Parquet table kept as numbered, committed versions under one root folder.
 
-Each write goes to a new folder `v=<number>`; Spark's job commit leaves a
-`_SUCCESS` marker there, and only marked versions are ever read. A write that
-fails midway therefore leaves the previous version current. Versions are
+Each write goes to a fresh folder `v=<number>/<attempt id>`; Spark's job
+commit leaves a `_SUCCESS` marker there, and only marked attempts are ever
+read. A write that fails midway therefore leaves the previous version
+current, and a retry writes a new attempt beside the failed one instead of
+deleting anything. Versions are
 numbered by the caller (a micro-batch id, or the next free number), which
 makes replayed micro-batches idempotent: a committed version is not written
 again. File listing goes through Hadoop's FileSystem, so the root may be on
@@ -11,6 +13,8 @@ any cluster file system.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -31,6 +35,16 @@ class VersionedTable:
     def _path(self, version: int) -> str:
         return f"{self.root}/{PREFIX}{version:012d}"
 
+    def _committed_attempt(self, version: int) -> str | None:
+        fs, vdir = self._fs_path(self._path(version))
+        if not fs.exists(vdir):
+            return None
+        for st in sorted(fs.listStatus(vdir), key=lambda x: x.getPath().getName()):
+            marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
+            if st.isDirectory() and fs.exists(marker):
+                return f"{self._path(version)}/{st.getPath().getName()}"
+        return None
+
     def committed(self) -> list[int]:
         fs, root = self._fs_path(self.root)
         if not fs.exists(root):
@@ -39,9 +53,9 @@ class VersionedTable:
         for st in fs.listStatus(root):
             name = st.getPath().getName()
             if st.isDirectory() and name.startswith(PREFIX):
-                marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-                if fs.exists(marker):
-                    out.append(int(name[len(PREFIX):]))
+                version = int(name[len(PREFIX):])
+                if self._committed_attempt(version) is not None:
+                    out.append(version)
         return sorted(out)
 
     def latest(self) -> int | None:
@@ -49,21 +63,21 @@ class VersionedTable:
         return v[-1] if v else None
 
     def has(self, version: int) -> bool:
-        fs, p = self._fs_path(f"{self._path(version)}/_SUCCESS")
-        return bool(fs.exists(p))
+        return self._committed_attempt(version) is not None
 
     def read(self, version: int | None = None, before: int | None = None) -> DataFrame:
         """The given version, the latest one below `before`, or the latest; empty when none."""
         if version is None:
             versions = [v for v in self.committed() if before is None or v < before]
             version = versions[-1] if versions else None
-        if version is None:
+        path = None if version is None else self._committed_attempt(version)
+        if path is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._path(version))
+        return self.spark.read.schema(self.schema).parquet(path)
 
     def read_all(self) -> DataFrame:
         """All committed versions together (for append-only tables written per batch)."""
-        paths = [self._path(v) for v in self.committed()]
+        paths = [self._committed_attempt(v) for v in self.committed()]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
@@ -72,7 +86,8 @@ class VersionedTable:
         """Commit df as `version` unless that version is already committed."""
         if self.has(version):
             return
-        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(self._path(version))
+        attempt = f"{self._path(version)}/{uuid.uuid4().hex}"
+        df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(attempt)
 
     def next_version(self) -> int:
         v = self.latest()
