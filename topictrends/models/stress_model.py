@@ -4,7 +4,7 @@ Features: hashed word frequencies normalised by passage length (the share of
 each word), plus the one-hot first tag label. A linear regression is fitted
 with Spark ML's distributed L-BFGS on passages of earlier quarters and
 applied to later ones; predictions are clipped to the score range 0 to 1.
-The baseline it is judged against predicts each passage's training mean for
+The baseline it is compared with predicts each passage's training mean for
 its first tag label.
 """
 
