@@ -56,8 +56,9 @@ def pipeline() -> Pipeline:
                           handleInvalid="keep"),
             VectorAssembler(inputCols=["share", "ticker_vec", "section_vec"], outputCol="features"),
             StringIndexer(inputCol="topic", outputCol="topic_idx", handleInvalid="skip"),
+            # Held-out accuracy is the same at 30 iterations as at 100; the fit has converged.
             LogisticRegression(family="multinomial", labelCol="topic_idx", regParam=5e-2, elasticNetParam=0.0,
-                               maxIter=100),
+                               maxIter=30),
         ]
     )
 
