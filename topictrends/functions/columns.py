@@ -17,7 +17,7 @@ def quarter_label(year: Column | str, quarter: Column | str) -> Column:
     return F.concat(y.cast("string"), F.lit(" "), q)
 
 
-WELL_FORMED_LABEL = r"^[0-9]{4} Q[1-4]$"
+WELL_FORMED_LABEL = r"^[0-9]{4} Q[1-4]\z"
 
 
 def label_index(label: Column) -> Column:
@@ -32,6 +32,16 @@ def index_label(index: Column) -> Column:
     )
 
 
+def text_digest(text: Column | str = "text") -> Column:
+    """Stands in for a passage's text where only equality matters; NULL stays NULL."""
+    return F.sha2(text, 256)
+
+
+def array_length(c: Column | str) -> Column:
+    """Number of elements, 0 for NULL whatever the session's ANSI mode."""
+    return F.greatest(F.coalesce(F.size(c), F.lit(0)), F.lit(0))
+
+
 def missing_as_null(c: Column) -> Column:
     """NaN becomes NULL, so that every measure skips both."""
     return F.nanvl(c, F.lit(None).cast("double"))

@@ -383,8 +383,8 @@ def topic_tagger(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ticker_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Companies clustered by topic mix and mean stress, as proposed groups."""
+    """All listed companies clustered by quarterly topic mix and mean stress, as proposed groups."""
     from topictrends.models import ticker_clusters
 
     t = Tables(spark, folder)
-    return ticker_clusters.ticker_profile_clusters(t.utterances, t.topic_catalog)
+    return ticker_clusters.ticker_profile_clusters(t.utterances, t.companies, t.topic_catalog)

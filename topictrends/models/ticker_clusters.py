@@ -1,15 +1,16 @@
-"""Ticker profiles and KMeans clusters to propose ticker groups (Spark ML).
+"""Company profiles and KMeans clusters to propose ticker groups (Spark ML).
 
-A ticker's profile is its topic mix (the share of its passages whose first
-qualifying catalog tag at threshold 0.9 is each topic, repeats removed) and
-its mean stress score. Profiles are standardised and clustered with Spark
-ML's KMeans; each cluster is a proposed group.
+A company's profile is its average quarterly topic mix and its mean stress
+score. Each quarter's mix gives the share of its passages whose first
+qualifying catalog tag at threshold 0.9 is each topic, repeats removed, and
+all quarters weigh the same. Profiles are standardised and clustered with
+Spark ML's KMeans; each cluster is a proposed group.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,41 +20,41 @@ from topictrends.functions.columns import missing_as_null
 from topictrends.plans.market import market_detail_rows
 
 
-def ticker_profiles(utterances: DataFrame, catalog: DataFrame) -> DataFrame:
-    """(ticker, passages, avg_stress, mix array aligned with catalog display_order)."""
-    detail = market_detail_rows(utterances, catalog)
-    per_topic = detail.groupBy("ticker", "topics").agg(F.count(F.lit(1)).alias("n"))
-    order = catalog.select(F.col("label").alias("topics"), "display_order")
-    slots = catalog.agg(F.max("display_order").alias("slots"))
-    placed = per_topic.join(F.broadcast(order), "topics", "inner")
-    per_ticker = detail.groupBy("ticker").agg(
-        F.count(F.lit(1)).alias("passages"),
-        F.avg(missing_as_null(F.col(S.SCORE))).alias("avg_stress"),
-    )
-    mix = placed.groupBy("ticker").agg(F.collect_list(F.struct("display_order", "n")).alias("counts"))
-    return (
-        per_ticker.join(mix, "ticker", "inner")
-        .join(F.broadcast(slots), how="inner")
-        .select(
-            "ticker", "passages", "avg_stress",
-            F.transform(
-                F.sequence(F.lit(1), F.col("slots")),
-                lambda k: F.coalesce(
-                    F.aggregate(F.filter("counts", lambda c: c["display_order"] == k), F.lit(0).cast("long"),
-                                lambda acc, c: acc + c["n"]),
-                    F.lit(0).cast("long"),
-                ) / F.col("passages"),
-            ).alias("mix"),
-        )
-    )
-
-
-def ticker_profile_clusters(utterances: DataFrame, catalog: DataFrame, k: int = 5, seed: int = 11) -> DataFrame:
-    """(ticker, cluster, passages, avg_stress): one proposed group per cluster."""
-    profiles = ticker_profiles(utterances, catalog).where(F.col("avg_stress").isNotNull())
-    feats = VectorAssembler(inputCols=["mix_vec", "avg_stress"], outputCol="raw").transform(
-        profiles.withColumn("mix_vec", array_to_vector("mix"))
-    )
+def ticker_profiles(utterances: DataFrame, companies: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(ticker, passages, avg_stress, mix) of every company; mix is aligned with catalog display_order.
+
+    Companies without tagged passages have an empty mix, those without a score no avg_stress.
+    """
+    listed = companies.select("ticker").distinct()
+    detail = market_detail_rows(utterances, catalog).join(listed, "ticker", "left_semi")
+    x = missing_as_null(F.col(S.SCORE))
+    cells = detail.groupBy("ticker", S.QUARTER_LABEL, "topics").agg(
+        F.count("*").alias("n"), F.count(x).alias("scored"), F.sum(x).alias("stress"))
+    place = catalog.select(F.col("label").alias("topics"), "display_order")
+    quarters = cells.join(place, "topics").groupBy("ticker", S.QUARTER_LABEL).agg(
+        F.sum("n").alias("n"), F.sum("scored").alias("scored"), F.sum("stress").alias("stress"),
+        F.map_from_entries(F.collect_list(F.struct("display_order", "n"))).alias("counts"))
+    shares = [
+        F.coalesce(F.avg(F.coalesce(F.col("counts")[k], F.lit(0)) / F.col("n")), F.lit(0.0))
+        for (k,) in catalog.select("display_order").orderBy("display_order").collect()
+    ]
+    profiles = quarters.groupBy("ticker").agg(
+        F.sum("n").alias("passages"), F.try_divide(F.sum("stress"), F.sum("scored")).alias("avg_stress"), F.array(*shares).alias("mix"))
+    return listed.join(profiles, "ticker", "left").select(
+        "ticker", F.coalesce("passages", F.lit(0)).alias("passages"), "avg_stress",
+        F.coalesce("mix", F.array_repeat(F.lit(0.0), len(shares))).alias("mix"))
+
+
+def ticker_profile_clusters(
+    utterances: DataFrame, companies: DataFrame, catalog: DataFrame, k: int = 5, seed: int = 11
+) -> DataFrame:
+    """(ticker, cluster, passages, avg_stress) of every company: one proposed group per cluster.
+
+    A missing mean stress counts as the average company's when clustering.
+    """
+    profiles = ticker_profiles(utterances, companies, catalog).withColumn("mix_vec", array_to_vector("mix"))
+    whole = Imputer(inputCol="avg_stress", outputCol="stress").fit(profiles).transform(profiles)
+    feats = VectorAssembler(inputCols=["mix_vec", "stress"], outputCol="raw").transform(whole)
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(feats)
     scaled = scaler.transform(feats)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(scaled)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topictrends import schema as S
-from topictrends.functions.columns import WELL_FORMED_LABEL, label_index, missing_as_null, quarter_label
+from topictrends.functions.columns import WELL_FORMED_LABEL, array_length, label_index, missing_as_null, quarter_label
 from topictrends.operators.selection import keep_earliest
 
 ALL_COLUMNS = [f.name for f in S.UTTERANCES.fields]
@@ -56,7 +56,7 @@ def rule_flags(df: DataFrame) -> list:
         ("null_year", F.col("calendar_year").isNull()),
         ("label_mismatch", ~F.coalesce(F.col(S.QUARTER_LABEL) == built, F.lit(False))),
         ("bad_score", score.isNull() | F.isnan(score)),
-        ("no_topics", F.coalesce(F.size("topics"), F.lit(0)) == 0),
+        ("no_topics", array_length("topics") == 0),
         ("bad_tag", F.coalesce(bad_tag, F.lit(False))),
     ]
 
@@ -132,6 +132,12 @@ def clean_rows(utterances: DataFrame, companies: DataFrame) -> DataFrame:
     return df.where(~broken).select(*ALL_COLUMNS)
 
 
+def write_validation(utterances: DataFrame, companies: DataFrame, out: str) -> None:
+    """Write the broken rules to `out`/quarantine and the rows that pass to `out`/clean; neither may exist."""
+    validate_utterances(utterances, companies).write.parquet(f"{out}/quarantine")
+    clean_rows(utterances, companies).write.parquet(f"{out}/clean")
+
+
 def quarter_labels(utterances: DataFrame) -> DataFrame:
     """Each stored (year, quarter, label) combination with the rebuilt label and its row count."""
     built = quarter_label("calendar_year", "calendar_quarter")

@@ -6,11 +6,13 @@ into the tag test, and dedup, stats, spine and gap fill are partitioned by
 request_id. The passage table is scanned once for all requests.
 
 The membership join is the step that multiplies rows (a passage serves every
-request listing its ticker). Membership (request_id, ticker, group) is
-broadcast only when its row count is below a checked bound; otherwise both
-sides are salted so that the busiest ticker, which most requests list, is
-spread over many tasks. Request parameters, whose topic lists make rows
-wider, join afterwards on request_id behind their own row bound.
+request listing its ticker). Both sides are salted, so the busiest ticker,
+which most requests list, is spread over many tasks; Spark broadcasts a side
+that is small enough. Passage text travels as a digest.
+
+A request whose passages share a quarter label but disagree in their other
+calendar columns has no well-defined series. It goes to the quarantine and the
+other requests are delivered.
 """
 
 from __future__ import annotations
@@ -21,23 +23,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topictrends import schema as S
-from topictrends.functions.columns import not_null, qualifying_tags, quarter_label, stress_measures
+from topictrends.functions.columns import not_null, qualifying_tags, quarter_label, stress_measures, text_digest
 from topictrends.operators import gaps
 from topictrends.operators.selection import keep_earliest
 from topictrends.plans import request as rq
+from topictrends.session import materialize
 
-# Largest membership (request_id, ticker, group) row count that is broadcast
-# (three short columns, so about 100 MB at the bound).
-BROADCAST_MEMBERSHIP_ROWS = 1_000_000
-# Largest number of valid requests whose parameters (topic lists included) are broadcast.
-BROADCAST_REQUEST_ROWS = 100_000
 # Salt buckets for the shuffled membership join.
 SALT_BUCKETS = 32
-
-
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when df has at most max_rows rows; reads at most max_rows + 1 of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
+# Quarantine reason of a request whose passages disagree about a quarter.
+CONFLICT = "conflicting_calendar_columns"
 
 
 def _request_params(requests: DataFrame) -> DataFrame:
@@ -52,30 +47,21 @@ def _request_params(requests: DataFrame) -> DataFrame:
     )
 
 
-def membership_join(passages: DataFrame, members: DataFrame, broadcast_rows: int = BROADCAST_MEMBERSHIP_ROWS,
-                    salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+def membership_join(passages: DataFrame, members: DataFrame, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
     """Pair every passage with every request listing its ticker."""
-    if fits(members, broadcast_rows):
-        return passages.join(F.broadcast(members), "ticker", "inner")
     salted = passages.withColumn("_salt", F.pmod(F.xxhash64("id", "sequence", "text"), F.lit(salt_buckets)))
     spread = members.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
     return salted.join(spread, ["ticker", "_salt"], "inner").drop("_salt")
 
 
-def _with_params(paired: DataFrame, params: DataFrame) -> DataFrame:
-    """Attach each request's parameters; broadcast when the request count is within bound."""
-    side = F.broadcast(params) if fits(params, BROADCAST_REQUEST_ROWS) else params
-    return paired.join(side, "request_id", "inner")
-
-
 def batch_detail(utterances: DataFrame, requests: DataFrame, **join_opts) -> DataFrame:
     """Detail rows of every valid request: request_id, group, topic and the passage columns."""
     params = _request_params(requests)
     members = rq.group_membership(requests).join(params.select("request_id"), "request_id", "left_semi")
     passages = utterances.where(
         F.col("ticker").isNotNull() & F.col(S.QUARTER_LABEL).isNotNull() & (F.size("topics") > 0)
-    ).select("id", "sequence", "ticker", "speaker", "text", S.SCORE, *S.CALENDAR_COLUMNS, "created_at", "topics")
-    paired = _with_params(membership_join(passages, members, **join_opts), params).where(
+    ).select("id", "sequence", "ticker", "speaker", text_digest().alias("text"), S.SCORE, *S.CALENDAR_COLUMNS, "created_at", "topics")
+    paired = membership_join(passages, members, **join_opts).join(params, "request_id").where(
         F.col(S.QUARTER_LABEL).between(F.col("_start"), F.col("_end"))
     )
     first = F.get(qualifying_tags(F.col("_req_topics"), F.col("_req_threshold")), 0)["label"]
@@ -104,9 +90,14 @@ def trend_report_batch(utterances: DataFrame, requests: DataFrame, **join_opts)
         .groupBy("request_id", *S.CALENDAR_COLUMNS, "group", "topics")
         .agg(*stress_measures())
     )
+    cells = materialize(cells)
+    conflicts = (
+        cells.groupBy("request_id", "group", "topics", S.QUARTER_LABEL).count().where("count > 1").select("request_id").distinct()
+    )
+    cells = cells.join(conflicts, "request_id", "left_anti")
     dense = gaps.fill_quarter_gaps(cells, ["group", "topics"], by=["request_id"])
     params = _request_params(requests).select("request_id", "measure", "grouping")
-    series = _with_params(dense, params).select(
+    series = dense.join(params, "request_id").select(
         "request_id",
         "group",
         "topics",
@@ -115,6 +106,7 @@ def trend_report_batch(utterances: DataFrame, requests: DataFrame, **join_opts)
         F.when(F.col("grouping") == S.MODE_TOPICS, F.col("count")).alias("count"),
     )
     quarantine = rq.validate_requests(requests).where(~F.col("valid")).select("request_id", "reasons")
+    quarantine = quarantine.union(conflicts.select("request_id", F.array(F.lit(CONFLICT))))
     return BatchResult(
         series=series.orderBy("request_id", "group", "topics", S.QUARTER_LABEL),
         quarantine=quarantine.orderBy("request_id"),
@@ -122,6 +114,6 @@ def trend_report_batch(utterances: DataFrame, requests: DataFrame, **join_opts)
 
 
 def write_batch(result: BatchResult, out_dir: str) -> None:
-    """Write the series and the quarantine as two Parquet tables under out_dir."""
-    result.series.write.mode("overwrite").parquet(f"{out_dir}/series")
-    result.quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    """Write the series and the quarantine as two Parquet tables under out_dir; neither may exist."""
+    result.series.write.parquet(f"{out_dir}/series")
+    result.quarantine.write.parquet(f"{out_dir}/quarantine")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topictrends import schema as S
-from topictrends.functions.columns import missing_as_null, not_null, qualifying_tags
+from topictrends.functions.columns import missing_as_null, not_null, qualifying_tags, text_digest
 from topictrends.operators import gaps, stats
 from topictrends.operators.selection import keep_earliest
 
@@ -31,7 +31,8 @@ def market_detail_rows(utterances: DataFrame, catalog: DataFrame, threshold: flo
     # subquery once per query and the tag filter reads it like any column.
     first = F.get(qualifying_tags(F.col("_labels"), threshold), 0)["label"]
     df = (
-        utterances.where(F.col("ticker").isNotNull())
+        utterances.withColumn("text", text_digest())
+        .where(F.col("ticker").isNotNull())
         .select(*MARKET_COLUMNS, "topics", catalog_labels(catalog).alias("_labels"))
         .select(*MARKET_COLUMNS, first.alias("topics"))
         .where(F.col("topics").isNotNull())

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topictrends import schema as S
-from topictrends.functions.columns import missing_as_null, not_null, qualifying_tags
+from topictrends.functions.columns import array_length, missing_as_null, not_null, qualifying_tags, text_digest
 from topictrends.operators import gaps, stats
 from topictrends.operators.selection import (
     filter_quarter_range,
@@ -57,8 +57,11 @@ def detail_rows(utterances: DataFrame, req: Request, columns: Sequence[str] | No
 
 
 def stats_rows(utterances: DataFrame, req: Request) -> DataFrame:
-    """The detail rows reduced to what the stats, series and profiles read."""
-    return detail_rows(utterances, req, STATS_COLUMNS)
+    """The detail rows reduced to what the stats, series and profiles read.
+
+    The text column holds a digest: repeats are told apart by it, and no shuffle carries the text.
+    """
+    return detail_rows(utterances.withColumn("text", text_digest()), req, STATS_COLUMNS)
 
 
 def detail_table(utterances: DataFrame, req: Request) -> DataFrame:
@@ -118,11 +121,15 @@ def trend_report(utterances: DataFrame, req: Request) -> TrendReport:
     req.require_valid()
     detail = detail_rows(utterances, req)
     narrow = stats_rows(utterances, req)
-    count_series = series(narrow, S.MODE_TOPICS, "count") if req.grouping == S.MODE_TOPICS else None
+    shown = trend_series(narrow, req.grouping, req.measure)
+    # In topic mode the counts stand beside the values already.
+    count_series = None
+    if req.grouping == S.MODE_TOPICS:
+        count_series = shown.select("topics", S.QUARTER_LABEL, F.col("count").cast("double").alias("value"))
     return TrendReport(
         detail=detail.orderBy(*[F.col(c).asc_nulls_first() for c in DETAIL_ORDER]),
         topics=distinct_topics(narrow),
-        series=trend_series(narrow, req.grouping, req.measure),
+        series=shown,
         count_series=count_series,
     )
 
@@ -136,7 +143,7 @@ def stats_with_companies(
     a dimension joined on ticker (broadcast when small, shuffled otherwise).
     """
     dim = companies.where(F.col(attribute).isNotNull()).select("ticker", attribute)
-    df = filter_quarter_range(utterances.select(*STATS_COLUMNS), req.start_label, req.end_label)
+    df = filter_quarter_range(utterances.withColumn("text", text_digest()).select(*STATS_COLUMNS), req.start_label, req.end_label)
     df = first_topic(df, req.topics, req.threshold)
     df = df.join(dim, "ticker", "inner")
     kept = keep_earliest(df)
@@ -174,9 +181,10 @@ def rolling_four_quarter_avg(detail: DataFrame) -> DataFrame:
     )
     cells = materialize(cells)
     grid = gaps.key_quarter_grid(cells, ["topics"])
+    # Passages of one label can disagree in their other calendar columns.
     placed = grid.join(
-        cells.select(
-            F.col("topics").alias("_t"), F.col(S.QUARTER_LABEL).alias("_q"), "n", "s"
+        cells.groupBy(F.col("topics").alias("_t"), F.col(S.QUARTER_LABEL).alias("_q")).agg(
+            F.sum("n").alias("n"), F.sum("s").alias("s")
         ),
         (F.col("topics") == F.col("_t")) & (F.col(S.QUARTER_LABEL) == F.col("_q")),
         "left",
@@ -209,7 +217,7 @@ def threshold_sweep_counts(
     led by sequence, NULL first, then the tie-break columns), so the text is
     shuffled once rather than once per threshold.
     """
-    df = filter_tickers(utterances.select(*STATS_COLUMNS), req.tickers)
+    df = filter_tickers(utterances.withColumn("text", text_digest()).select(*STATS_COLUMNS), req.tickers)
     df = filter_quarter_range(df, req.start_label, req.end_label)
     labels = [F.get(qualifying_tags(list(req.topics), t), 0)["label"] for t in thresholds]
     lowest = min(range(len(thresholds)), key=lambda i: thresholds[i])
@@ -246,8 +254,8 @@ def request_funnel(utterances: DataFrame, req: Request) -> DataFrame:
     in_scope = F.coalesce(F.col("ticker").isin(req.tickers), F.lit(False)) & F.coalesce(
         F.col(S.QUARTER_LABEL).between(F.lit(req.start_label), F.lit(req.end_label)), F.lit(False)
     )
-    tags = F.coalesce(F.size("topics"), F.lit(0))
-    good = F.coalesce(F.size(qualifying_tags(list(req.topics), req.threshold)), F.lit(0))
+    tags = array_length("topics")
+    good = array_length(qualifying_tags(list(req.topics), req.threshold))
     counts = utterances.agg(
         F.count(F.lit(1)).alias("input"),
         F.count(F.when(in_scope, F.lit(1))).alias("selected"),

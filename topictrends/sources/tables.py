@@ -63,7 +63,10 @@ def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
 
 
 def table_path(folder: str, table: str) -> str:
-    """Path of a table stored as `<folder>/<table>.parquet`."""
+    """Where a table is stored: `<folder>/<table>.parquet`, or the catalog table
+    `<folder>.<table>` if `folder` is a plain name, that of a database."""
+    if "/" not in folder and os.sep not in folder:
+        return f"{folder}.{table}"
     return os.path.join(folder, f"{table}.parquet")
 
 
@@ -85,7 +88,7 @@ def read_requests(spark: SparkSession, source: str) -> DataFrame:
 
 
 class Tables:
-    """The four tables of one folder, read lazily with schema checks."""
+    """The four tables of one folder or catalog database, read lazily with schema checks."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark

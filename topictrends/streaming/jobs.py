@@ -145,10 +145,9 @@ def stats_from_sums(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _stats_sink(table: VersionedTable, keys: Sequence[str], after=None):
     def sink(changes: DataFrame, epoch: int) -> None:
-        if table.has(epoch):
-            return
-        new = fold_sums(table.read(before=epoch), _deltas(changes, keys))
-        table.write(new, epoch)
+        # After a stop between the two writes the sums are there and `after` is still due.
+        if not table.has(epoch):
+            table.write(fold_sums(table.read(before=epoch), _deltas(changes, keys)), epoch)
         if after is not None:
             after(table.read(epoch), epoch)
 

@@ -6,8 +6,8 @@ the kept one, it emits a retraction of the old row (sign -1) and the new row
 (sign +1); a first arrival emits only the new row. Downstream sinks apply
 these signed changes, so repeats count once whatever their arrival order.
 
-`copy_flags` remembers, per dedup key, how often each distinct full row has
-arrived, and flags every arrival after the first copy of a row.
+`copy_flags` remembers, per dedup key, a digest of each distinct full row and how
+often it has arrived, and flags every arrival after the first copy of a row.
 
 State is keyed by the exact key values (text included), so no hash collision
 can merge two passages; it lives in the checkpointed state store and survives
@@ -31,8 +31,6 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from topictrends import schema as S
 from topictrends.operators.selection import TIEBREAK
 
-ORDER = ["sequence", "ticker", "created_at"]
-
 # The state functions run in Python workers; ship this module with them by
 # value so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -79,7 +77,7 @@ def earliest_repeat_changes(
 ) -> DataFrame:
     """Signed changes of the earliest row per key (see module docstring).
 
-    `payload` must include the ORDER columns; output columns are
+    `payload` must include sequence, ticker and created_at; output columns are
     sign, keys..., payload... .
     """
     keys, payload = list(keys), list(payload)
@@ -137,7 +135,9 @@ ALL_COLUMNS = [f.name for f in S.UTTERANCES.fields]
 
 def copy_flags(stream: DataFrame) -> DataFrame:
     """Every arriving row with `_copy` = true when an equal full row arrived before it."""
-    with_json = stream.withColumn("_row", F.to_json(F.struct(*ALL_COLUMNS)))
+    # JSON cuts timestamps to milliseconds, so they go in as full-precision strings.
+    exact = [F.col(c).cast("string").alias(c) if c == "created_at" else F.col(c) for c in ALL_COLUMNS]
+    with_json = stream.withColumn("_row", F.sha2(F.to_json(F.struct(*exact)), 256))
     cols = [*ALL_COLUMNS, "_row"]
     fields = {f.name: f for f in with_json.schema.fields}
     out_schema = T.StructType([fields[c] for c in ALL_COLUMNS] + [T.StructField("_copy", T.BooleanType())])
