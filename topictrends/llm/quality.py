@@ -44,7 +44,7 @@ def repeated_window_words(docs: DataFrame, words: str) -> DataFrame:
 def line_hashes(text: Column) -> Column:
     """For each line: a hash of its words in lower case, and how many there are."""
     return F.transform(
-        F.split(common.lower_ascii(F.coalesce(text, F.lit(""))), "\n"),
+        F.split(F.lower(F.coalesce(text, F.lit(""))), "\n"),
         lambda line: F.struct(F.xxhash64(F.regexp_replace(line, common.SPACE, "")).alias("line"),
                               common.word_count(line).alias("words")),
     )
@@ -90,8 +90,8 @@ def judge_documents(
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     measured = repeated_window_words(rows, "w").select(
         "id", F.size("w").cast("long").alias("n_words"),
-        F.length(F.regexp_replace("text", common.SPACE, "")).cast("long").alias("word_chars"),
-        (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        F.length(F.array_join("w", "")).cast("long").alias("word_chars"),
+        F.regexp_count("text", F.lit(f"[{SYMBOLS}]")).cast("long").alias("n_symbols"),
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"), "n_repeat_words",
     )
     removed = (
