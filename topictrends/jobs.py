@@ -334,7 +334,9 @@ def topic_overlap_counts(spark: SparkSession, folder: str, request_id: int | Non
 
 def top_stress_passages(spark: SparkSession, folder: str, request_id: int | None = None, k: int = 10) -> DataFrame:
     """The k most stressed passages per topic and quarter of a request."""
-    return reports.top_stress_passages(_detail(Tables(spark, folder), request_id), k)
+    t = Tables(spark, folder)
+    # This report shows the passages, so its rows keep their text.
+    return reports.top_stress_passages(reports.detail_rows(t.utterances, _request(t, request_id), reports.STATS_COLUMNS), k)
 
 
 def approx_stress_quantiles_by_topic(spark: SparkSession, folder: str, request_id: int | None = None) -> DataFrame:
