@@ -30,6 +30,16 @@ def word_count(text: Column) -> Column:
     return F.size(word_array(text)).cast("long")
 
 
+def with_held(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Adds a column that is computed once per row.
+
+    The optimizer copies a plain column's expression into every place that uses
+    it, into functions that run for each array element too. It doesn't look
+    into the output of `explode`.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def lower_ascii(text: Column) -> Column:
     """A-Z as a-z; every other letter stays."""
     return F.translate(text, UPPER, LOWER)

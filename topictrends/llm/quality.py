@@ -29,16 +29,17 @@ def repeated_window_words(docs: DataFrame, words: str) -> DataFrame:
     windows = F.slice(
         F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2))), 1, F.greatest(F.size(w) - 2, F.lit(0))
     )
-    docs = docs.withColumn("_windows", windows)
+    docs = common.with_held(docs, "_windows", windows)
     h = F.col("_windows")
     repeats = F.size(F.array_distinct(h)) < F.size(h)
     placed = F.when(repeats, F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("h"), i.alias("i")))))
-    docs = docs.withColumn("_placed", placed)
+    docs = common.with_held(docs, "_placed", placed)
     p = F.col("_placed")
     twice = F.filter(p, lambda x, i: F.coalesce(F.get(p, i + 1)["h"] == x["h"], F.lit(False))
                      | ((i > 0) & F.coalesce(F.get(p, F.greatest(i - 1, F.lit(0)))["h"] == x["h"], F.lit(False))))
-    covered = F.array_distinct(F.flatten(F.transform(twice, lambda x: F.array(x["i"], x["i"] + 1, x["i"] + 2))))
-    return docs.withColumn("n_repeat_words", F.coalesce(F.size(covered), F.lit(0)).cast("long")).drop("_windows", "_placed")
+    docs = common.with_held(docs, "_twice", twice)
+    covered = F.array_distinct(F.flatten(F.transform("_twice", lambda x: F.array(x["i"], x["i"] + 1, x["i"] + 2))))
+    return common.with_held(docs, "n_repeat_words", F.coalesce(F.size(covered), F.lit(0)).cast("long")).drop("_windows", "_placed", "_twice")
 
 
 def line_hashes(text: Column) -> Column:
@@ -86,7 +87,7 @@ def judge_documents(
     frequent lines; repeated rows stay repeated, and other columns are ignored.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), common.word_array(text).alias("w"))
+    rows = common.with_held(docs.select(F.col(id_col).alias("id"), text.alias("text")), "w", common.word_array(F.col("text")))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     measured = repeated_window_words(rows, "w").select(
         "id", F.size("w").cast("long").alias("n_words"),
