@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
 from functools import reduce
 
@@ -85,6 +86,13 @@ def keep(df: DataFrame) -> DataFrame:
     return session.materialize(df)
 
 
+def store(df: DataFrame) -> DataFrame:
+    """Like `keep`, as a compressed Parquet table, whose size then guides the choice of joins."""
+    path = f"{session.checkpoint_dir(df.sparkSession)}/kept-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def without_lines(df: DataFrame, text_col: str, removed: str) -> Column:
     """The text without the lines at the positions in the array column `removed`."""
     lines = F.split(text_col, "\n")
