@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
 import pyarrow as pa
@@ -93,8 +93,13 @@ def store(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def without_lines(df: DataFrame, text_col: str, removed: str) -> Column:
-    """The text without the lines at the positions in the array column `removed`."""
-    lines = F.split(text_col, "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-    return F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
+def select_lines(df: DataFrame, text_col: str, positions: Callable[[Column], Column]) -> DataFrame:
+    """The rows with only some lines of their text: those whose positions `positions` gives for the array of lines.
+
+    A NULL text stays NULL.
+    """
+    lines, text = fresh(df, "text_lines"), fresh(df, "text_left")
+    held = with_held(df, lines, F.split(text_col, "\n"))
+    left = F.array_join(F.transform(positions(F.col(lines)), lambda i: F.get(lines, i)), "\n")
+    held = with_held(held, text, F.when(F.col(lines).isNotNull(), left))
+    return held.select([F.col(text).alias(c) if c == text_col else F.col(c) for c in df.columns])

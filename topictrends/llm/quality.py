@@ -121,6 +121,7 @@ def keep_good(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", h
     verdicts = judge_documents(docs, id_col, text_col, host_col).where("kept").select(
         F.col(id_col).alias(kept_id), F.col("frequent_lines").alias(lines)
     ).dropDuplicates([kept_id])
-    return docs.join(verdicts, docs[id_col].eqNullSafe(verdicts[kept_id])).withColumn(
-        text_col, F.when(F.size(lines) == 0, F.col(text_col)).otherwise(common.without_lines(docs, text_col, lines))
+    good = docs.join(verdicts, docs[id_col].eqNullSafe(verdicts[kept_id]))
+    return common.select_lines(
+        good, text_col, lambda every: F.array_except(F.sequence(F.lit(0), F.size(every) - 1), lines)
     ).select(docs.columns)
