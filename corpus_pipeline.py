@@ -41,15 +41,17 @@ def near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold a passage of the benchmark go."""
-    found = find_test_passages(docs, common.read(spark, folder, "benchmark")).where("n_hit > 0").select(F.col("doc_id").alias("hit_id")).distinct()
-    return docs.join(found, docs.doc_id.eqNullSafe(found.hit_id), "left_anti")
+    keyed = docs.withColumn("row_key", common.row_key(docs, "doc_id"))
+    found = find_test_passages(keyed, common.read(spark, folder, "benchmark"), "row_key").where("n_hit > 0").select(F.col("row_key").alias("hit_key")).distinct()
+    return keyed.join(found, keyed.row_key == found.hit_key, "left_anti").select(docs.columns)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix takes them, with `repeat` counting from 1."""
-    taken = mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("taken_id"), "copies").dropDuplicates(["taken_id"])
-    return docs.join(taken, docs.doc_id.eqNullSafe(taken.taken_id)).select(
-        *[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("repeat"))
+    keyed = docs.withColumn("row_key", common.row_key(docs, "doc_id"))
+    taken = mix_sources(keyed, "row_key").where("copies > 0").select(F.col("row_key").alias("taken_key"), "copies").dropDuplicates(["taken_key"])
+    return keyed.join(taken, keyed.row_key == taken.taken_key).select(
+        *docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("repeat"))
 
 
 STAGES: list[tuple[str, Stage]] = [

@@ -22,3 +22,16 @@ def test_stages_remove_what_they_should_and_keep_the_rest(spark, tmp_path):
     assert left[0] == left[1] == good | {50, 53, 54}
     assert left[2] == good | {50, 53} and left[3] == good | {53} and left[4] <= left[3]
     assert sum(len(r.text.split()) for r in docs.collect()) > 0.8 * 40 * 120
+
+
+def test_documents_without_an_own_id_stay_apart(spark, tmp_path):
+    leak = prose(900, 40, 40_000)
+    texts = {(i, k): prose(10 * k + (i or 0), 120, 40_000) for i in (None, 7) for k in range(6)}
+    texts |= {(None, "copy"): texts[7, 2], (None, "leak"): prose(50, 100, 40_000) + " " + leak, (7, "short"): "too short"}
+    folder = str(tmp_path)
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    docs = documents(spark, texts)
+    for stage in (corpus_pipeline.quality_rules, corpus_pipeline.near_copies, corpus_pipeline.decontamination):
+        docs = stage(spark, docs, folder)
+    want = [(i, texts[i, k]) for i in (None, 7) for k in range(6)]
+    assert sorted(map(str, want)) == sorted(str((r.doc_id, r.text)) for r in docs.collect())

@@ -81,6 +81,11 @@ def fresh(df: DataFrame, name: str) -> str:
     return name
 
 
+def row_key(df: DataFrame, id_col: str) -> Column:
+    """Tells rows apart whose id is missing or repeated: only rows equal in all columns share it. Sorts by id, NULL last."""
+    return F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), F.xxhash64(*df.columns).alias("content"))
+
+
 def keep(df: DataFrame) -> DataFrame:
     """Write an intermediate result to the shared checkpoint folder and read it from there."""
     return session.materialize(df)

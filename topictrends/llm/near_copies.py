@@ -191,7 +191,12 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without near copies: the one with the smallest id of each group stays, once."""
-    groups = near_copy_groups(docs, id_col, text_col)
-    first = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("kept_id")).distinct()
-    return docs.join(first, docs[id_col].eqNullSafe(first.kept_id), "left_semi").dropDuplicates([id_col])
+    """The documents without near copies: the one with the smallest id of each group stays, once.
+
+    Documents without an id, or with the same one, are still told apart.
+    """
+    key, kept = common.fresh(docs, "row_key"), common.fresh(docs, "kept_key")
+    keyed = docs.withColumn(key, common.row_key(docs, id_col))
+    groups = near_copy_groups(keyed, key, text_col)
+    first = groups.where(F.col(key) == F.col("component_id")).select(F.col(key).alias(kept)).distinct()
+    return keyed.join(first, keyed[key] == first[kept], "left_semi").dropDuplicates([key]).select(docs.columns)

@@ -117,11 +117,12 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_good(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
     """The documents that pass, without their frequent lines; all columns stay."""
-    kept_id, lines = common.fresh(docs, "kept_id"), common.fresh(docs, "frequent_lines")
-    verdicts = judge_documents(docs, id_col, text_col, host_col).where("kept").select(
-        F.col(id_col).alias(kept_id), F.col("frequent_lines").alias(lines)
-    ).dropDuplicates([kept_id])
-    good = docs.join(verdicts, docs[id_col].eqNullSafe(verdicts[kept_id]))
+    key, kept, lines = (common.fresh(docs, c) for c in ("row_key", "kept_key", "frequent_lines"))
+    keyed = docs.withColumn(key, common.row_key(docs, id_col))
+    verdicts = judge_documents(keyed, key, text_col, host_col).where("kept").select(
+        F.col(key).alias(kept), F.col("frequent_lines").alias(lines)
+    ).dropDuplicates([kept])
+    good = keyed.join(verdicts, keyed[key] == verdicts[kept])
     return common.select_lines(
         good, text_col, lambda every: F.array_except(F.sequence(F.lit(0), F.size(every) - 1), lines)
     ).select(docs.columns)
