@@ -37,17 +37,19 @@ def test_empty_table(spark):
     assert score_documents(documents(spark, {})).count() == 0
 
 
-def test_model_beats_word_counts_on_held_out_text(spark):
+@pytest.mark.parametrize("documents_of", [(500, 60), (40, 6000)])
+def test_model_beats_word_counts_on_held_out_text(spark, documents_of):
     r = random.Random(0)
+    n, length = documents_of
 
     def story():  # the next word mostly follows from the last
         at, words = r.randrange(50), []
-        for _ in range(60):
+        for _ in range(length):
             words.append(f"w{at}")
             at = (at * 7 + 1) % 50 if r.random() < 0.9 else r.randrange(50)
         return " ".join(words)
 
-    got = score_documents(documents(spark, {i: story() for i in range(500)})).where("held_out").collect()
+    got = score_documents(documents(spark, {i: story() for i in range(n)})).where("held_out").collect()
     assert sum(x.score for x in got) > 0.8 * sum(x.base_score for x in got)
 
 

@@ -3,14 +3,16 @@
 Words of the training documents are counted exactly, however many there are.
 The commonest go to every task; the counts of the others are joined to the documents
 that use them. The recurrent model predicts the commonest words one by one and
-the rest as one class, within which a word's share follows from its count.
+the rest as one class, within which a word's share follows from its count. It
+learns from all training documents: in each round every task fits the model to its
+documents, and the parameters are averaged by the tokens behind them.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import repeat
 
 import numpy as np
@@ -26,8 +28,8 @@ END = b" "
 # Common words whose counts every task holds, and how many of these the model predicts.
 COMMON_WORDS = 150_000
 CLASSES, CLASS_WIDTH, HIDDEN = 31, 32, 16
-# The model is fitted on a sample of about this many training documents of up to so many characters.
-SAMPLE_DOCUMENTS, SAMPLE_CHARS = 1_500, 20_000
+# Training tokens for each task at least: with fewer, an average of models learns little in a round.
+TASK_TOKENS = 500_000
 PIECE_BYTES = 12_000_000
 
 
@@ -68,9 +70,33 @@ def most_common(counts: DataFrame, most: int) -> list[tuple[bytes, int]]:
     return sorted(((bytes(r.word), r.n) for r in rows), key=lambda x: (-x[1], x[0]))
 
 
+def fit(training: DataFrame, model_ids: Callable[[bytes], np.ndarray], tokens: int, rounds: int) -> gru.Params:
+    """The recurrent model after `rounds` passes over all rows' `text`; only parameters reach the driver."""
+    model = gru.new_model(CLASSES, CLASS_WIDTH, HIDDEN)
+    tasks = max(1, tokens // TASK_TOKENS)
+    for _ in range(rounds if tokens else 0):
+        start = training.sparkSession.sparkContext.broadcast(model)
+
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            p, n = {k: v.copy() for k, v in start.value.items()}, 0
+            for batch in common.pieces(batches, "text", PIECE_BYTES):
+                texts = [model_ids(t) for t in common.utf8(batch.column("text"))]
+                p, n = gru.train(p, texts, 1), n + sum(map(len, texts))
+            if n:
+                values = np.concatenate([v.ravel() for v in p.values()]).astype(float)
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values * n), pa.array(np.full(len(values), n))], ["at", "value", "n"])
+
+        fitted = training.select("text").coalesce(tasks).mapInArrow(run, "at long, value double, n long")
+        means = fitted.groupBy("at").agg((F.sum("value") / F.sum("n")).alias("value")).collect()
+        values = np.array([r.value for r in sorted(means, key=lambda r: r["at"])], np.float32)
+        cuts = np.cumsum([v.size for v in model.values()])[:-1]
+        model = {k: part.reshape(v.shape) for (k, v), part in zip(model.items(), np.split(values, cuts))}
+    return model
+
+
 def score_documents(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", held_out: Column | None = None,
-    common_words: int = COMMON_WORDS, sample_documents: int = SAMPLE_DOCUMENTS, epochs: int = 3,
+    common_words: int = COMMON_WORDS, epochs: int = 3,
 ) -> DataFrame:
     """One row per document with its log10 probabilities.
 
@@ -102,10 +128,7 @@ def score_documents(
         return np.where((found < 0) | (found >= predicted), predicted, found)
 
     shared = spark.sparkContext.broadcast((index, logs))
-    portion = min(1.0, sample_documents / max(1, training.count()))
-    sample = training.where((F.length("text") <= SAMPLE_CHARS) & (F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < portion * 1_000_000))
-    texts = sorted(r.text.encode() for r in sample.select("text").collect())
-    model = spark.sparkContext.broadcast(gru.train(gru.new_model(CLASSES, CLASS_WIDTH, HIDDEN), [model_ids(ids(t)) for t in texts], epochs))
+    model = spark.sparkContext.broadcast(fit(training, lambda text: model_ids(ids(text)), totals.n, epochs))
 
     def local(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Everything about a text but the counts of its rare words."""
