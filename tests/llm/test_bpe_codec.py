@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -64,8 +65,8 @@ def test_only_failing_words_are_merged_and_cut_characters_are_marked():
     words = {"".join(r.choices("etaoinsh", k=9)) for _ in range(2000)}
     assert 0 < codec.learn(words) < len(words)
     library = Tokenizer.from_file(PATH)
-    assert all(list(codec.known[w]) == library.encode(w).ids for w in words)
+    assert codec.encode(sorted(words)).to_pylist() == [library.encode(w).ids for w in sorted(words)]
     ids = library.encode("né 😀").ids
-    for cut in range(len(ids) + 1):
-        assert codec.decode(ids[:cut]) == library.decode(ids[:cut], skip_special_tokens=False)
-    assert codec.decode([10**6]) == ""
+    cut = [ids[:n] for n in range(len(ids) + 1)]
+    want = [library.decode(c, skip_special_tokens=False) for c in cut]
+    assert codec.decode(pa.array([*cut, None, [10**6, -1]], pa.list_(pa.int32()))).to_pylist() == [*want, "", ""]

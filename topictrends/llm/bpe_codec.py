@@ -15,8 +15,10 @@ import os
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,32 +85,59 @@ class Merges:
         return good
 
 
-class Codec:
-    """Encodes and decodes whole texts; equal to the tokenizer library's own results."""
+class Decoder:
+    """Turns token ids into text, as the tokenizer library does."""
 
     def __init__(self, definition: str):
+        spec = json.loads(definition)
+        self.byte = symbol_bytes()
+        strings = {i: bytes(map(self.byte.__getitem__, s)) for s, i in spec["model"]["vocab"].items()}
+        strings |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+        self.strings = pa.array([strings.get(i, b"") for i in range(max(strings) + 2)], pa.large_binary())
+
+    def decode(self, tokens: pa.ListArray) -> pa.Array:
+        """The text of each list of ids; unknown ids give nothing, cut characters U+FFFD."""
+        ids = tokens.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
+        ids = np.where((ids < 0) | (ids >= len(self.strings)), len(self.strings) - 1, ids)
+        ends = np.cumsum([0, *tokens.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)])
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), self.strings.take(pa.array(ids))), pa.scalar(b"", pa.large_binary()))
+        try:
+            return joined.cast(pa.large_string())
+        except pa.ArrowInvalid:
+            return pa.array([b.decode("utf-8", "replace") for b in joined.to_pylist()], pa.large_string())
+
+
+class Codec(Decoder):
+    """Encodes whole texts too; equal to the tokenizer library's own results."""
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
         spec = json.loads(definition)
         model, added = spec["model"], spec["added_tokens"]
         self.tokenizer = open_tokenizer(definition)
-        self.byte = symbol_bytes()
-        self.symbol = {b: s for s, b in self.byte.items()}
+        self.symbol = {chr(b): s for s, b in self.byte.items()}
         self.merges = Merges(model["vocab"], [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]])
         good = self.merges.reachable()
-        self.string = {i: bytes(map(self.byte.__getitem__, s)) for s, i in model["vocab"].items()}
-        self.token = {s: i for i, s in self.string.items() if good[i]}
-        if any(bytes([b]) not in self.token for b in range(0x100)):
+        # Bytes are searched as characters U+0000 to U+00FF.
+        self.longest = ahocorasick.Automaton()
+        for s, i in model["vocab"].items():
+            if good[i]:
+                self.longest.add_word("".join(chr(self.byte[c]) for c in s), i)
+        self.longest.make_automaton()
+        if any(chr(b) not in self.longest for b in range(0x100)):
             raise ValueError("the vocabulary lacks a byte")
-        sizes: dict[bytes, set[int]] = {}
-        for s in self.token:
-            sizes.setdefault(s[:2], set()).add(len(s))
-        self.sizes = {start: sorted(found, reverse=True) for start, found in sizes.items()}
-        self.string |= {t["id"]: t["content"].encode() for t in added}
-        self.added = {t["content"]: (t["id"],) for t in added}
-        self.known: dict[str, tuple[int, ...]] = dict(self.added)
+        self.added = {t["content"]: t["id"] for t in added}
+        self.forget()
         self.split = regex.compile(PRE_TOKEN).findall
         self.unsettled = regex.compile(UNSETTLED).search
-        longest = sorted(self.added, key=len, reverse=True)
-        self.cut = regex.compile(f"({'|'.join(map(regex.escape, longest))})") if added else None
+        special = sorted(self.added, key=len, reverse=True)
+        self.cut = regex.compile(f"({'|'.join(map(regex.escape, special))})") if added else None
+
+    def forget(self) -> None:
+        """Known words: the place of each one's tokens in `pool`."""
+        self.known = {s: i for i, s in enumerate(self.added)}
+        self.pool = np.array([*self.added.values()], np.int32)
+        self.start, self.size = np.arange(len(self.added)), np.ones(len(self.added), np.int64)
 
     def pre_tokens(self, text: str) -> list[str]:
         """The words that are encoded apart from each other; special strings stay whole."""
@@ -119,48 +148,41 @@ class Codec:
             return [bytes(map(self.byte.__getitem__, symbols)).decode() for symbols, _ in found]
         return self.split(text)
 
-    def guess(self, word: bytes) -> list[int]:
-        """The longest tokens from left to right."""
-        found, at = [], 0
-        while at < len(word):
-            for size in self.sizes.get(word[at : at + 2], ()):
-                if (token := self.token.get(piece := word[at : at + size])) is not None:
-                    break
-            else:
-                token = self.token[piece := word[at : at + 1]]
-            found.append(token)
-            at += len(piece)
-        return found
-
-    def merge(self, word: bytes) -> tuple[int, ...]:
-        return tuple(t.id for t in self.tokenizer.model.tokenize("".join(map(self.symbol.__getitem__, word))))
+    def merge(self, word: str) -> list[int]:
+        return [t.id for t in self.tokenizer.model.tokenize("".join(map(self.symbol.__getitem__, word)))]
 
     def learn(self, words: Iterable[str]) -> int:
         """Encode new words; returns how many of them needed exact merging."""
         new = list(words)
-        encoded = [w.encode() for w in new]
-        guesses = [self.guess(w) for w in encoded]
-        lengths = np.fromiter(map(len, guesses), np.int64, len(new))
-        tokens = np.fromiter(chain.from_iterable(guesses), np.int64, int(lengths.sum()))
-        word = np.repeat(np.arange(len(new)), lengths)
+        plain = [w.encode().decode("latin-1") for w in new]
+        # No token holds the character between the words.
+        guess = np.array([*self.longest.iter_long("\u0100".join(plain))], np.int64).reshape(-1, 2)
+        begins = np.cumsum([0, *(len(w) + 1 for w in plain)])
+        word, tokens = np.searchsorted(begins, guess[:, 0], "right") - 1, guess[:, 1]
+        size = np.bincount(word, minlength=len(new))
+        start = len(self.pool) + np.cumsum(size) - size
         inner = np.flatnonzero(word[1:] == word[:-1])
         clash = self.merges.clash(tokens[inner], tokens[inner + 1], np.full(len(inner), NEVER))
-        failing = set(word[inner[clash]].tolist())
-        for i, w in enumerate(new):
-            self.known[w] = self.merge(encoded[i]) if i in failing else tuple(guesses[i])
+        failing = np.unique(word[inner[clash]])
+        merged = [self.merge(plain[i]) for i in failing.tolist()]
+        size[failing] = [len(m) for m in merged]
+        start[failing] = len(self.pool) + len(tokens) + np.cumsum(size[failing]) - size[failing]
+        self.known.update(zip(new, range(len(self.start), len(self.start) + len(new))))
+        self.pool = np.concatenate([self.pool, tokens, np.fromiter(chain.from_iterable(merged), np.int32)], dtype=np.int32, casting="same_kind")
+        self.start, self.size = np.concatenate([self.start, start]), np.concatenate([self.size, size])
         return len(failing)
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def encode(self, texts: list[str]) -> pa.ListArray:
         """The token ids of each text."""
         if len(self.known) > MOST_CACHED:
-            self.known = dict(self.added)
+            self.forget()
         split = [self.pre_tokens(t) for t in texts]
         self.learn(set(chain.from_iterable(split)).difference(self.known))
-        return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.int32) for words in split]
-
-    def decode(self, ids: Iterable[int]) -> str:
-        """The text of a list of ids; unknown ids give nothing, cut characters U+FFFD."""
-        return b"".join([self.string.get(i, b"") for i in ids]).decode("utf-8", "replace")
+        words = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64)
+        size = self.size[words]
+        ends = np.cumsum([0, *size])
+        ids = self.pool[np.repeat(self.start[words] - ends[:-1], size) + np.arange(ends[-1])]
+        return pa.ListArray.from_arrays(pa.array(ends[np.cumsum([0, *map(len, split)])], pa.int32()), ids)
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -175,9 +197,8 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(shared.value)
         for batch in common.pieces(batches, "text", 4_000_000):
-            found = codec.encode([t or "" for t in batch.column("text").to_pylist()])
-            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.ListArray.from_arrays(ends, np.concatenate(found))], ["id", "tokens"])
+            tokens = codec.encode([t or "" for t in batch.column("text").to_pylist()])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), tokens], ["id", "tokens"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, tokens array<int>").withColumnRenamed("id", id_col)
@@ -189,11 +210,11 @@ def decode_tokens(encoded: DataFrame, tokenizer_path: str, tokens_col: str = "to
     schema = encoded.select("*", F.lit("").alias(text_col)).schema
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(shared.value)
+        codec = Decoder(shared.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                texts = pa.array([codec.decode(ids or ()) for ids in part.column(tokens_col).to_pylist()], pa.string())
+                texts = codec.decode(part.column(tokens_col)).cast(pa.string())
                 yield pa.RecordBatch.from_arrays([*part.columns, texts], [*part.schema.names, text_col])
 
     return encoded.mapInArrow(run, schema)
