@@ -12,7 +12,7 @@ from topictrends import schema as S
 from topictrends.operators import quality
 from topictrends.plans import batch, reports
 from topictrends.sources.tables import Tables
-from topictrends.sources.versioned import VersionedTable
+from topictrends.streaming import batches
 from topictrends.streaming import jobs as streams
 
 TAGS = [tag("Earnings", 0.95)]
@@ -71,11 +71,13 @@ def test_quarantine_tells_microseconds_apart(spark, tmp_path):
     assert streams.stream_quarantine(stream, companies, f"{tmp_path}/ck", f"{tmp_path}/out").count() == 0
 
 
-def test_replayed_batch_still_writes_what_follows_the_sums(spark, tmp_path):
-    table, written = VersionedTable(spark, f"{tmp_path}/sums", streams.SUMS_SCHEMA), []
-    table.write(spark.createDataFrame([], streams.SUMS_SCHEMA), 0)  # stopped between the two writes
-    streams._stats_sink(table, ["topics"], after=lambda sums, epoch: written.append(epoch))(None, 0)
-    assert written == [0]
+def test_repeated_batch_counts_once(spark, tmp_path):
+    rows, path = spark.createDataFrame([(1,), (1,)], "n int"), f"{tmp_path}/table"
+    batches.create(spark, path, rows.schema)
+    assert batches.last_batch(spark, path) is None and batches.read(spark, path, rows.schema).count() == 0
+    for number in (0, 1, 1):
+        batches.append(rows, path, number)
+    assert batches.read(spark, path, rows.schema).count() == 4 and batches.read(spark, path, rows.schema, 1).count() == 2
 
 
 def test_clusters_cover_every_company(spark, sf0001):

@@ -6,10 +6,10 @@ import dataclasses
 import tempfile
 
 import compare
-from fixture_rows import REQUEST, ROWS, frame
+from fixture_rows import REQUEST, ROWS, frame, tag, utterance
 from topictrends.operators import quality, stats
-from topictrends.plans import refresh, reports
-from topictrends.sources.versioned import VersionedTable
+from topictrends import schema as S
+from topictrends.plans import batch, refresh, reports
 from topictrends.streaming import jobs as sj
 
 
@@ -72,13 +72,40 @@ def test_incremental_refresh_is_idempotent(spark):
     old = frame(spark, ROWS[::2], created_at=dt.datetime(2020, 1, 1))
     new = frame(spark, ROWS[1::2], created_at=dt.datetime(2021, 1, 1))
     root = tempfile.mkdtemp(prefix="topictrends-refresh-")
-    from topictrends.streaming.jobs import DETAIL_SCHEMA
-
-    table = VersionedTable(spark, f"{root}/detail", DETAIL_SCHEMA)
+    table = f"{root}/detail"
     refresh.build_detail(old, REQUEST, table)
-    refresh.refresh_detail(table, new, REQUEST)
-    once = compare.rows_of_spark(table.read())
-    refresh.refresh_detail(table, new, REQUEST)
-    twice = compare.rows_of_spark(table.read())
+    refresh.refresh_detail(spark, table, new, REQUEST)
+    stored = spark.read.parquet(table).count()
+    refresh.refresh_detail(spark, table, new, REQUEST)
+    got = compare.rows_of_spark(refresh.read_detail(spark, table).select(*reports.DETAIL_COLUMNS))
     want = compare.rows_of_spark(reports.detail_rows(old.unionByName(new), REQUEST))
-    assert not compare.diff(once, want) and not compare.diff(twice, want)
+    assert not compare.diff(got, want) and spark.read.parquet(table).count() == stored
+
+
+def _requests(spark):
+    groups = [{"name": n, "tickers": list(ts)} for n, ts in REQUEST.groups]
+
+    def request(i, threshold=0.9, topics=("Earnings", "Macro"), grouping="Topics", measure="count"):
+        return (i, None, groups, list(topics), 2020, "Q1", 2021, "Q4", threshold, measure, grouping)
+
+    rows = [request(1), request(1), request(2, 0.95), request(3, 7.0), request(4, topics=()),
+            request(5, grouping="Topics and Groups", measure="avg_fs_stress_score"), request(6, 0.1, ("Dividend", "IPO"))]
+    return spark.createDataFrame(rows, S.REPORT_REQUESTS)
+
+
+def test_one_stream_serves_all_requests_across_a_restart(spark):
+    # A passage whose calendar columns disagree with its label: request 6 can't be built.
+    odd = [utterance(9, i, "CCC", "eve", f"t{i}", 1.0, "2020 Q4", [tag("IPO", 0.5)], calendar_quarter=q) for i, q in enumerate(("Q4", "Q3"))]
+    requests, root = _requests(spark), _landing(spark, _batches()[:4])
+    stream = sj.passage_stream(spark, f"{root}/landing")
+    first = sj.stream_requests(stream, requests, f"{root}/ck", f"{root}/out")
+    assert {r.request_id for r in first.quarantine.collect()} == {3}
+    for rows in _batches()[4:]:
+        frame(spark, rows).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+    spark.createDataFrame(odd, S.UTTERANCES).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+    got = sj.stream_requests(stream, requests, f"{root}/ck", f"{root}/out")
+    want = batch.trend_report_batch(frame(spark).unionByName(spark.createDataFrame(odd, S.UTTERANCES)), requests)
+    assert not compare.diff(compare.rows_of_spark(got.series), compare.rows_of_spark(want.series))
+    reasons = {r.request_id: r.reasons for r in got.quarantine.collect()}
+    assert reasons == {3: ["bad_threshold"], 6: [batch.CONFLICT]}
+    assert {r.request_id for r in got.series.collect()} == {1, 2, 5}

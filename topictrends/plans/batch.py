@@ -54,8 +54,8 @@ def membership_join(passages: DataFrame, members: DataFrame, salt_buckets: int =
     return salted.join(spread, ["ticker", "_salt"], "inner").drop("_salt")
 
 
-def batch_detail(utterances: DataFrame, requests: DataFrame, **join_opts) -> DataFrame:
-    """Detail rows of every valid request: request_id, group, topic and the passage columns."""
+def request_candidates(utterances: DataFrame, requests: DataFrame, **join_opts) -> DataFrame:
+    """Passages that qualify for a valid request, with request_id, group and topic; repeats included."""
     params = _request_params(requests)
     members = rq.group_membership(requests).join(params.select("request_id"), "request_id", "left_semi")
     passages = utterances.where(
@@ -65,11 +65,10 @@ def batch_detail(utterances: DataFrame, requests: DataFrame, **join_opts) -> Dat
         F.col(S.QUARTER_LABEL).between(F.col("_start"), F.col("_end"))
     )
     first = F.get(qualifying_tags(F.col("_req_topics"), F.col("_req_threshold")), 0)["label"]
-    candidates = paired.select(
+    return paired.select(
         "request_id", "id", "sequence", "ticker", "speaker", "text", S.SCORE, *S.CALENDAR_COLUMNS,
         "created_at", "group", "measure", "grouping", first.alias("topics"),
     ).where(F.col("topics").isNotNull())
-    return keep_earliest(candidates, ["request_id", *S.DEDUP_KEYS])
 
 
 @dataclass
@@ -80,7 +79,12 @@ class BatchResult:
 
 def trend_report_batch(utterances: DataFrame, requests: DataFrame, **join_opts) -> BatchResult:
     """Series of every valid request (with request_id) and the quarantine of invalid ones."""
-    detail = batch_detail(utterances, requests, **join_opts)
+    candidates = request_candidates(utterances, requests, **join_opts)
+    return request_series(keep_earliest(candidates, ["request_id", *S.DEDUP_KEYS]), requests)
+
+
+def request_series(detail: DataFrame, requests: DataFrame) -> BatchResult:
+    """Series and quarantine from the detail rows of all requests (`request_candidates` without repeats)."""
     mode = F.col("grouping")
     group_key = F.when(mode.isin(S.MODE_GROUPS, S.MODE_BOTH), F.col("group"))
     topic_key = F.when(mode.isin(S.MODE_TOPICS, S.MODE_BOTH), F.col("topics"))

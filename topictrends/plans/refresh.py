@@ -1,24 +1,27 @@
 """Incremental refresh of a stored detail table.
 
-The stored table is a VersionedTable of detail rows. A refresh selects the
-request's candidate rows among the newly written passages, merges them with
-the stored rows by dedup key (an earlier repeat replaces a kept passage) and
-commits the result as the next version; until that commit succeeds the
-previous version stays current. Only new passages are scanned and selected;
-the stored rows are merged, not recomputed from the passage table.
+The stored table is a Parquet folder of detail rows. A refresh selects the
+request's rows among the newly written passages and appends those that are new or
+stand earlier than the stored repeat; the reader lets the earliest row of each
+passage count. So only new passages are selected, stored rows are never rewritten,
+and until the append succeeds the table stays as it was.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from topictrends import schema as S
-from topictrends.operators.selection import keep_earliest
+from topictrends.operators.selection import TIEBREAK, keep_earliest
 from topictrends.plans import reports
 from topictrends.plans.request import Request
-from topictrends.sources.versioned import VersionedTable
-from topictrends.streaming.jobs import DETAIL_SCHEMA
+
+DETAIL_SCHEMA = T.StructType(
+    [f for f in S.UTTERANCES.fields if f.name != "topics"]
+    + [T.StructField("topics", T.StringType()), T.StructField("group", T.StringType())]
+)
 
 
 def new_since(utterances: DataFrame, cutoff) -> DataFrame:
@@ -26,24 +29,19 @@ def new_since(utterances: DataFrame, cutoff) -> DataFrame:
     return utterances.where((F.col("created_at") >= F.lit(cutoff)) | F.col("created_at").isNull())
 
 
-def merge_detail(stored: DataFrame, new_rows: DataFrame, req: Request) -> DataFrame:
-    """Stored detail rows merged with the request's detail candidates among new rows."""
-    fresh = reports.detail_rows(new_rows, req)
-    cols = [f.name for f in DETAIL_SCHEMA.fields]
-    return keep_earliest(stored.select(*cols).unionByName(fresh.select(*cols)), S.DEDUP_KEYS).select(*cols)
+def build_detail(utterances: DataFrame, req: Request, path: str) -> None:
+    """Store the request's detail rows over `utterances` as a new table."""
+    reports.detail_rows(utterances, req.require_valid()).write.parquet(path)
 
 
-def build_detail(utterances: DataFrame, req: Request, table: VersionedTable) -> int:
-    """Commit the request's detail rows over `utterances` as a new version."""
-    version = table.next_version()
-    table.write(reports.detail_rows(utterances, req.require_valid()), version)
-    return version
+def read_detail(spark: SparkSession, path: str) -> DataFrame:
+    """The stored detail rows, each passage once."""
+    return keep_earliest(spark.read.schema(DETAIL_SCHEMA).parquet(path))
 
 
-def refresh_detail(table: VersionedTable, new_rows: DataFrame, req: Request) -> int:
-    """Merge new passages into the current version; returns the committed version."""
-    req.require_valid()
-    current = table.latest()
-    version = table.next_version()
-    table.write(merge_detail(table.read(current), new_rows, req), version)
-    return version
+def refresh_detail(spark: SparkSession, path: str, new_rows: DataFrame, req: Request) -> None:
+    """Merge new passages into the stored table; the same refresh again adds nothing."""
+    stored = read_detail(spark, path).withColumn("_new", F.lit(False))
+    fresh = reports.detail_rows(new_rows, req.require_valid()).withColumn("_new", F.lit(True))
+    winners = keep_earliest(stored.unionByName(fresh), tiebreak=[*TIEBREAK, "_new"]).where("_new").drop("_new")
+    winners.write.mode("append").parquet(path)

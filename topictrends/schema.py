@@ -1,4 +1,4 @@
-"""Declared schemas and column names of the four input tables.
+"""Declared schemas and column names of the input tables.
 
 The passage table is wide and text-heavy; every job names the columns it
 needs so that Parquet scans read only those (column pruning), and the scalar
@@ -79,8 +79,28 @@ REPORT_REQUESTS = T.StructType(
     ]
 )
 
+TOPIC_REVIEWS = T.StructType(
+    [
+        T.StructField("review_id", T.LongType()),
+        T.StructField("id", T.LongType()),
+        T.StructField("sequence", T.LongType()),
+        T.StructField("labels", T.ArrayType(T.StringType())),
+    ]
+)
+
+REQUEST_OWNERS = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("owner", T.StringType()),
+        T.StructField("dashboard", T.StringType()),
+    ]
+)
+
 TABLES = {
     "utterances": UTTERANCES,
+    "late_passages": UTTERANCES,
+    "topic_reviews": TOPIC_REVIEWS,
+    "request_owners": REQUEST_OWNERS,
     "companies": COMPANIES,
     "topic_catalog": TOPIC_CATALOG,
     "report_requests": REPORT_REQUESTS,

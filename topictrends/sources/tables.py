@@ -58,7 +58,7 @@ def _load(spark: SparkSession, source: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """Read one of the four declared tables by name or path and check its schema."""
+    """Read one of the declared tables by name or path and check its schema."""
     return check_schema(_load(spark, source), S.TABLES[table], table)
 
 
@@ -88,7 +88,7 @@ def read_requests(spark: SparkSession, source: str) -> DataFrame:
 
 
 class Tables:
-    """The four tables of one folder or catalog database, read lazily with schema checks."""
+    """The tables of one folder or catalog database, read lazily with schema checks."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -112,3 +112,20 @@ class Tables:
     @property
     def report_requests(self) -> DataFrame:
         return self._read("report_requests")
+
+    @property
+    def late_passages(self) -> DataFrame:
+        return self._read("late_passages")
+
+    @property
+    def both_deliveries(self) -> DataFrame:
+        """The passages of the regular and of the late delivery together."""
+        return self.utterances.unionByName(self.late_passages)
+
+    @property
+    def topic_reviews(self) -> DataFrame:
+        return self._read("topic_reviews")
+
+    @property
+    def request_owners(self) -> DataFrame:
+        return self._read("request_owners")

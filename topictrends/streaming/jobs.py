@@ -2,48 +2,42 @@
 
 Each job takes a streaming DataFrame of passages (see `passage_stream`), a
 checkpoint folder for the query and an output folder. Stateless selection
-(tickers, range, tag test) runs first; the stateful step keeps the earliest
-repeat per dedup key and emits signed changes; `foreachBatch` sinks fold
-those changes into small versioned tables (stats sums, series, detail rows).
-Every sink version is numbered by the micro-batch id, so a batch replayed
-after a failure rewrites nothing, and a restart resumes from the checkpoint.
-
-Stats are kept as additive sums shifted by a constant (count, sum and sum of
-squares of score - 0.5), so a withdrawn repeat is subtracted exactly and the
-mean and sample standard deviation are derived at read time.
+(tickers, range, tag test) runs first. Then a streaming aggregation keeps, for
+every set of repeated passages, the one in the earliest position: the minimum
+over a struct that `sequence` leads. Its state lives in Spark's state store, so no
+row comes too late and a restart resumes from the checkpoint.
+
+Rows that a batch touched are appended to the table `kept`. The earliest of them per
+passage is what dedup over everything read so far would keep, so the batch plans
+compute stats and series from it, after every batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topictrends import schema as S
-from topictrends.functions.columns import missing_as_null, not_null, qualifying_tags
-from topictrends.operators import gaps, quality
-from topictrends.operators.selection import filter_quarter_range, filter_tickers, first_topic, group_of
-from topictrends.plans.request import Request
-from topictrends.sources.versioned import VersionedTable
-from topictrends.streaming.state import copy_flags, earliest_repeat_changes
-
-SHIFT = 0.5
-
-SUMS_SCHEMA = T.StructType(
-    [
-        T.StructField("calendar_year", T.IntegerType()),
-        T.StructField("calendar_quarter", T.StringType()),
-        T.StructField("calendar_year_quarter", T.StringType()),
-        T.StructField("group", T.StringType()),
-        T.StructField("topics", T.StringType()),
-        T.StructField("passages", T.LongType()),
-        T.StructField("n", T.LongType()),
-        T.StructField("s", T.DoubleType()),
-        T.StructField("ss", T.DoubleType()),
-    ]
+from topictrends.functions.columns import qualifying_tags, text_digest
+from topictrends.operators import quality, stats
+from topictrends.operators.selection import (
+    TIEBREAK,
+    filter_quarter_range,
+    filter_tickers,
+    first_topic,
+    group_of,
+    keep_earliest,
 )
+from topictrends.plans import batch as all_requests
+from topictrends.plans import reports
+from topictrends.plans.market import catalog_labels
+from topictrends.plans.request import Request
+from topictrends.session import materialize
+from topictrends.streaming import batches
+from topictrends.streaming.state import copy_flags
 
 
 def passage_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
@@ -68,7 +62,52 @@ def stream_ticker_list(stream: DataFrame, checkpoint: str, out: str) -> DataFram
     return stream.sparkSession.read.schema("ticker string").parquet(out).orderBy("ticker")
 
 
-# Signed-change sources
+# Repeated passages
+
+
+def earliest_rows(stream: DataFrame, keys: Sequence[str] = S.DEDUP_KEYS) -> DataFrame:
+    """The row that `keep_earliest` keeps of all read so far, for every key that a batch touches."""
+    order = [c for c in ("sequence", *TIEBREAK) if c in stream.columns]
+    others = [c for c in stream.columns if c not in (*keys, *order)]
+    return stream.groupBy(*keys).agg(F.min(F.struct(*order, *others)).alias("_row")).select(*keys, "_row.*")
+
+
+def maintain(
+    candidates: DataFrame, keys: Sequence[str], checkpoint: str, out: str,
+    report: Callable[[DataFrame], dict[str, DataFrame]] | None = None,
+) -> dict[str, DataFrame]:
+    """Read what has arrived; returns the kept rows and the latest tables of `report`.
+
+    After every batch `report` gets all rows that dedup keeps so far, and the tables it
+    returns are written under `out` by name, before the batch counts as kept.
+    """
+    spark = candidates.sparkSession
+    changed = earliest_rows(candidates, keys)
+    batches.create(spark, f"{out}/kept", changed.schema)
+
+    def kept(*more: DataFrame) -> DataFrame:
+        rows = batches.read(spark, f"{out}/kept", changed.schema)
+        for m in more:
+            rows = rows.unionByName(m)
+        return keep_earliest(rows, keys)
+
+    def sink(batch: DataFrame, number: int) -> None:
+        # Each use of the batch itself would compute the state again.
+        batch = materialize(batch)
+        for name, table in (report(kept(batch)) if report else {}).items():
+            batches.append(table, f"{out}/{name}", number)
+        batches.append(batch, f"{out}/kept", number)
+
+    _run(changed.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+    last = batches.last_batch(spark, f"{out}/kept")
+    tables = report(kept()) if report and last is None else {}
+    if report and last is not None:
+        empty = report(spark.createDataFrame([], changed.schema))
+        tables = {name: batches.read(spark, f"{out}/{name}", table.schema, last) for name, table in empty.items()}
+    return {"kept": kept(), **tables}
+
+
+# One request, or the whole market
 
 
 def request_candidates(stream: DataFrame, req: Request) -> DataFrame:
@@ -81,8 +120,6 @@ def request_candidates(stream: DataFrame, req: Request) -> DataFrame:
 
 def market_candidates(stream: DataFrame, catalog: DataFrame, threshold: float = S.DEFAULT_THRESHOLD) -> DataFrame:
     """Arriving rows with a non-null ticker and a qualifying catalog tag."""
-    from topictrends.plans.market import catalog_labels
-
     first = F.get(qualifying_tags(F.col("_labels"), threshold), 0)["label"]
     return (
         stream.where(F.col("ticker").isNotNull())
@@ -94,147 +131,56 @@ def market_candidates(stream: DataFrame, catalog: DataFrame, threshold: float =
     )
 
 
-STAT_PAYLOAD = ["sequence", "ticker", "created_at", *S.CALENDAR_COLUMNS, "topics", "group",
-                "date", "label", "quarter", "year", "title"]
-DETAIL_PAYLOAD = [c for c in [*S.SCALAR_COLUMNS, "topics", "group"] if c not in S.DEDUP_KEYS]
-
-
-# Stats as additive sums
-
-
-def _deltas(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    x = missing_as_null(F.col(S.SCORE))
-    d = x - F.lit(SHIFT)
-    sign = F.col("sign")
-    out = changes.where(not_null(*S.CALENDAR_COLUMNS, *keys))
-    for k in ("group", "topics"):
-        if k not in keys:
-            out = out.withColumn(k, F.lit(None).cast("string"))
-    return out.groupBy(*S.CALENDAR_COLUMNS, "group", "topics").agg(
-        F.sum(sign).cast("long").alias("passages"),
-        F.sum(F.when(x.isNotNull(), sign).otherwise(0)).cast("long").alias("n"),
-        F.coalesce(F.sum(sign * d), F.lit(0.0)).alias("s"),
-        F.coalesce(F.sum(sign * d * d), F.lit(0.0)).alias("ss"),
-    )
-
-
-def fold_sums(old: DataFrame, deltas: DataFrame) -> DataFrame:
-    """Add signed deltas to stored sums; cells left with no passage disappear."""
-    keys = [*S.CALENDAR_COLUMNS, "group", "topics"]
-    return (
-        old.unionByName(deltas)
-        .groupBy(*keys)
-        .agg(*[F.sum(c).alias(c) for c in ("passages", "n", "s", "ss")])
-        .where(F.col("passages") > 0)
-        .select(*[f.name for f in SUMS_SCHEMA.fields])
-    )
-
-
-def stats_from_sums(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Mean, sample standard deviation and count from shifted sums."""
-    n = F.col("n")
-    var = (F.col("ss") - F.col("s") * F.col("s") / n) / (n - 1)
-    return sums.select(
-        *S.CALENDAR_COLUMNS,
-        *keys,
-        F.when(n > 0, F.lit(SHIFT) + F.col("s") / n).alias("avg_fs_stress_score"),
-        F.when(n > 1, F.sqrt(F.greatest(var, F.lit(0.0)))).alias("std_fs_stress_score"),
-        n.alias("count"),
-    )
-
-
-def _stats_sink(table: VersionedTable, keys: Sequence[str], after=None):
-    def sink(changes: DataFrame, epoch: int) -> None:
-        # After a stop between the two writes the sums are there and `after` is still due.
-        if not table.has(epoch):
-            table.write(fold_sums(table.read(before=epoch), _deltas(changes, keys)), epoch)
-        if after is not None:
-            after(table.read(epoch), epoch)
-
-    return sink
+def narrow(candidates: DataFrame) -> DataFrame:
+    """The columns that stats and series read; a digest stands for the text."""
+    return candidates.withColumn("text", text_digest()).select(*reports.STATS_COLUMNS, "group")
 
 
 def stream_stats(candidates: DataFrame, keys: Sequence[str], checkpoint: str, out: str) -> DataFrame:
-    """Quarterly stats per keys kept current as passages arrive; returns the final stats."""
-    spark = candidates.sparkSession
-    table = VersionedTable(spark, f"{out}/sums", SUMS_SCHEMA)
-    changes = earliest_repeat_changes(candidates, S.DEDUP_KEYS, STAT_PAYLOAD)
-    _run(changes.writeStream.foreachBatch(_stats_sink(table, keys)), checkpoint)
-    return stats_from_sums(table.read(), keys).orderBy(S.QUARTER_LABEL, *keys)
-
-
-SERIES_SCHEMA = T.StructType(
-    [
-        T.StructField("group", T.StringType()),
-        T.StructField("topics", T.StringType()),
-        T.StructField("calendar_year_quarter", T.StringType()),
-        T.StructField("value", T.DoubleType()),
-        T.StructField("count", T.LongType()),
-    ]
-)
-
-
-def series_from_sums(sums: DataFrame, mode: str, measure: str) -> DataFrame:
-    keys = S.MODE_KEYS[mode]
-    dense = gaps.fill_quarter_gaps(stats_from_sums(sums, keys), keys)
-    count = F.col("count") if mode == S.MODE_TOPICS else F.lit(None).cast("long")
-    return dense.select(
-        "group", "topics", S.QUARTER_LABEL, gaps.select_measure(dense, measure).alias("value"), count.alias("count")
-    )
+    """Quarterly stats per keys, updated after every batch of arrivals; returns the final stats."""
+    tables = maintain(narrow(candidates), S.DEDUP_KEYS, checkpoint, out, lambda kept: {"stats": stats.quarterly_stats(kept, keys)})
+    return tables["stats"].orderBy(S.QUARTER_LABEL, *keys)
 
 
 def stream_trend_report(stream: DataFrame, req: Request, checkpoint: str, out: str) -> DataFrame:
     """The dense series of one request, rewritten after every batch of arrivals."""
     req.require_valid()
-    spark = stream.sparkSession
-    keys = S.MODE_KEYS[req.grouping]
-    sums = VersionedTable(spark, f"{out}/sums", SUMS_SCHEMA)
-    series = VersionedTable(spark, f"{out}/series", SERIES_SCHEMA)
-
-    def rewrite(current_sums: DataFrame, epoch: int) -> None:
-        series.write(series_from_sums(current_sums, req.grouping, req.measure), epoch)
-
-    changes = earliest_repeat_changes(request_candidates(stream, req), S.DEDUP_KEYS, STAT_PAYLOAD)
-    _run(changes.writeStream.foreachBatch(_stats_sink(sums, keys, after=rewrite)), checkpoint)
-    return series.read().orderBy("group", "topics", S.QUARTER_LABEL)
-
+    rows = narrow(request_candidates(stream, req))
+    tables = maintain(rows, S.DEDUP_KEYS, checkpoint, out, lambda kept: {"series": reports.trend_series(kept, req.grouping, req.measure)})
+    return tables["series"].orderBy("group", "topics", S.QUARTER_LABEL)
 
-# Detail table upserts
 
-DETAIL_SCHEMA = T.StructType(
-    [f for f in S.UTTERANCES.fields if f.name != "topics"]
-    + [T.StructField("topics", T.StringType()), T.StructField("group", T.StringType())]
-)
+def stream_detail_table(stream: DataFrame, req: Request, checkpoint: str, out: str) -> DataFrame:
+    """One request's detail table, to which every batch adds its new and replaced passages.
 
+    An earlier repeat takes a passage's place when the table is read, so that no batch rewrites it.
+    """
+    req.require_valid()
+    rows = maintain(request_candidates(stream, req), S.DEDUP_KEYS, checkpoint, out)["kept"]
+    return rows.select(*reports.DETAIL_COLUMNS).orderBy(*[F.col(c).asc_nulls_first() for c in reports.DETAIL_ORDER])
 
-def _keys_match() -> Column:
-    """Null-safe equality of the dedup keys between aliases l and r."""
-    return F.expr(" AND ".join(f"l.`{k}` <=> r.`{k}`" for k in S.DEDUP_KEYS))
 
+# All requests
 
-def apply_detail_changes(old: DataFrame, changes: DataFrame) -> DataFrame:
-    """Replace every changed key's row by its new earliest row."""
-    changed = changes.select(*S.DEDUP_KEYS).distinct()
-    kept = old.alias("l").join(changed.alias("r"), _keys_match(), "left_anti")
-    added = changes.where(F.col("sign") == 1).select(*[f.name for f in DETAIL_SCHEMA.fields])
-    return kept.select(*[f.name for f in DETAIL_SCHEMA.fields]).unionByName(added)
 
+def stream_requests(stream: DataFrame, requests: DataFrame, checkpoint: str, out: str) -> all_requests.BatchResult:
+    """The series of every valid request from one stream and one state, rewritten after every batch.
 
-def stream_detail_table(stream: DataFrame, req: Request, checkpoint: str, out: str) -> DataFrame:
-    """One request's detail table maintained by upserts as passages arrive."""
-    req.require_valid()
-    spark = stream.sparkSession
-    table = VersionedTable(spark, f"{out}/detail", DETAIL_SCHEMA)
+    The request log is read once, at the start. Beside the series stands the quarantine: requests that are
+    invalid, and those whose series can't be built from the passages that have arrived.
+    """
+    requests = materialize(requests)
 
-    def sink(changes: DataFrame, epoch: int) -> None:
-        if table.has(epoch):
-            return
-        table.write(apply_detail_changes(table.read(before=epoch), changes), epoch)
+    def report(kept: DataFrame) -> dict[str, DataFrame]:
+        result = all_requests.request_series(kept, requests)
+        return {"series": result.series, "quarantine": result.quarantine}
 
-    changes = earliest_repeat_changes(request_candidates(stream, req), S.DEDUP_KEYS, DETAIL_PAYLOAD)
-    _run(changes.writeStream.foreachBatch(sink), checkpoint)
-    order = ["calendar_year", "calendar_quarter", "id", "sequence"]
-    return table.read().orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    candidates = all_requests.request_candidates(stream, requests)
+    tables = maintain(candidates, ["request_id", *S.DEDUP_KEYS], checkpoint, out, report)
+    return all_requests.BatchResult(
+        series=tables["series"].orderBy("request_id", "group", "topics", S.QUARTER_LABEL),
+        quarantine=tables["quarantine"].orderBy("request_id"),
+    )
 
 
 # Quarantine
@@ -252,28 +198,21 @@ QUARANTINE_SCHEMA = T.StructType(
 
 
 def stream_quarantine(stream: DataFrame, companies: DataFrame, checkpoint: str, out: str) -> DataFrame:
-    """Divert rule-breaking arrivals to a quarantine; pass clean rows on unchanged.
-
-    Quarantine rows and clean rows are appended per micro-batch under
-    `out/quarantine/batch=<id>` and `out/clean/batch=<id>`.
-    """
+    """Divert rule-breaking arrivals to the table `quarantine`; pass clean rows on unchanged to `clean`."""
     spark = stream.sparkSession
+    batches.create(spark, f"{out}/quarantine", QUARANTINE_SCHEMA)
 
-    def sink(batch: DataFrame, epoch: int) -> None:
+    def sink(batch: DataFrame, number: int) -> None:
         marked = quality.with_known_ticker(batch, companies)
         flags = quality.rule_flags(marked) + [("repeated_row", F.col("_copy"))]
         rules = F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in flags]))
         tagged = marked.withColumn("_rules", rules).persist()
         try:
-            for name, df in (
-                ("quarantine", tagged.select(*[f.name for f in QUARANTINE_SCHEMA.fields if f.name != "rule"],
-                                              F.explode("_rules").alias("rule"))),
-                ("clean", tagged.where(F.size("_rules") == 0).select(*quality.ALL_COLUMNS)),
-            ):
-                target = VersionedTable(spark, f"{out}/{name}", df.schema)
-                target.write(df, epoch)
+            broken = tagged.withColumn("rule", F.explode("_rules")).select(*QUARANTINE_SCHEMA.names)
+            batches.append(broken, f"{out}/quarantine", number)
+            batches.append(tagged.where(F.size("_rules") == 0).select(*quality.ALL_COLUMNS), f"{out}/clean", number)
         finally:
             tagged.unpersist()
 
     _run(copy_flags(stream).writeStream.foreachBatch(sink), checkpoint)
-    return VersionedTable(spark, f"{out}/quarantine", QUARANTINE_SCHEMA).read_all()
+    return batches.read(spark, f"{out}/quarantine", QUARANTINE_SCHEMA)

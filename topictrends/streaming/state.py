@@ -1,10 +1,4 @@
-"""Stateful streaming operators built on applyInPandasWithState.
-
-`earliest_repeat_changes` keeps, per dedup key, the row with the lowest
-position seen so far in Spark's state store. When a row arrives that beats
-the kept one, it emits a retraction of the old row (sign -1) and the new row
-(sign +1); a first arrival emits only the new row. Downstream sinks apply
-these signed changes, so repeats count once whatever their arrival order.
+"""Copies of arriving rows, told apart by a stateful streaming operator.
 
 `copy_flags` remembers, per dedup key, a digest of each distinct full row and how
 often it has arrived, and flags every arrival after the first copy of a row.
@@ -16,10 +10,8 @@ restarts and executor loss.
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -29,107 +21,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from topictrends import schema as S
-from topictrends.operators.selection import TIEBREAK
 
 # The state functions run in Python workers; ship this module with them by
 # value so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _py(v):
-    """A pandas cell as a plain Python value (NULL -> None, NaN kept for floats)."""
-    if v is None:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return v
-    if v is pd.NaT:
-        return None
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
-    if hasattr(v, "item"):
-        return v.item()
-    return v
-
-
-def _na(v) -> bool:
-    return v is None or v is pd.NaT or (isinstance(v, float) and math.isnan(v))
-
-
-def _sortable(v):
-    if isinstance(v, (pd.Timestamp, dt.datetime)):
-        return pd.Timestamp(v).to_pydatetime()
-    if hasattr(v, "item"):
-        return v.item()
-    return v
-
-
-def _rank(*values) -> tuple:
-    # The batch dedup order (sequence, then the tie-break columns), NULL first.
-    return tuple((not _na(v), None if _na(v) else _sortable(v)) for v in values)
-
-
-def _field(schema: T.StructType, name: str) -> T.StructField:
-    return next(f for f in schema.fields if f.name == name)
-
-
-def earliest_repeat_changes(
-    stream: DataFrame, keys: Sequence[str], payload: Sequence[str]
-) -> DataFrame:
-    """Signed changes of the earliest row per key (see module docstring).
-
-    `payload` must include sequence, ticker and created_at; output columns are
-    sign, keys..., payload... .
-    """
-    keys, payload = list(keys), list(payload)
-    # Arrow turns NaN into NULL on the way back from pandas; double keys carry
-    # a NaN flag through the state and get their NaN back afterwards.
-    dtypes = dict(stream.select(*keys).dtypes)
-    nan_keys = [k for k in keys if dtypes[k] == "double"]
-    flags = [F.isnan(k).alias(f"_nan_{k}") for k in nan_keys]
-    src = stream.select(*keys, *payload, *flags)
-    payload = payload + [f"_nan_{k}" for k in nan_keys]
-    fields = {f.name: f for f in src.schema.fields}
-    state_schema = T.StructType([T.StructField(c, fields[c].dataType) for c in payload])
-    out_schema = T.StructType(
-        [T.StructField("sign", T.IntegerType())] + [T.StructField(c, fields[c].dataType) for c in keys + payload]
-    )
-    pos = {c: i for i, c in enumerate(payload)}
-    columns = ["sign", *keys, *payload]
-    ranked = [pos[c] for c in ("sequence", *TIEBREAK) if c in pos]
-
-    def rank_of(row) -> tuple:
-        return _rank(*[row[i] for i in ranked])
-
-    def step(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        best, best_rank = None, None
-        for pdf in frames:
-            for row in pdf[payload].itertuples(index=False, name=None):
-                r = rank_of(row)
-                if best is None or r < best_rank:
-                    best, best_rank = row, r
-        if best is None:
-            return
-        new = tuple(_py(v) for v in best)
-        key_vals = tuple(_py(v) for v in key)
-        out = []
-        if state.exists:
-            old = tuple(state.get)
-            if not best_rank < rank_of(old):
-                return
-            out.append((-1, *key_vals, *old))
-        out.append((1, *key_vals, *new))
-        state.update(new)
-        yield pd.DataFrame(out, columns=columns)
-
-    changes = src.groupBy(*keys).applyInPandasWithState(
-        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
-    )
-    for k in nan_keys:
-        flag = F.coalesce(F.col(f"_nan_{k}"), F.lit(False))
-        changes = changes.withColumn(k, F.when(flag, F.lit(float("nan"))).otherwise(F.col(k))).drop(f"_nan_{k}")
-    return changes
-
-
 ALL_COLUMNS = [f.name for f in S.UTTERANCES.fields]
 
 
