@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["utterances", "companies", "topic_catalog", "report_requests"]
+TABLES = ["utterances", "companies", "topic_catalog", "report_requests", "late_passages", "topic_reviews", "request_owners"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

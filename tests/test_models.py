@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from topictrends import jobs
-from topictrends.models import stress_model
+from topictrends.models import stress_model, topic_tagger
 from topictrends.sources.tables import Tables
 
 
@@ -20,14 +20,26 @@ def test_stress_model_beats_tag_mean_baseline(spark, sf001):
     assert pred.where((F.col("predicted_score") < 0) | (F.col("predicted_score") > 1)).count() == 0
 
 
-def test_topic_tagger_tags_untagged_passages(spark, sf0001):
-    out = jobs.topic_tagger(spark, sf0001)
-    rows = out.collect()
-    u = Tables(spark, sf0001).utterances
-    untagged = u.where(F.col("text").isNotNull() & (F.coalesce(F.size("topics"), F.lit(0)) <= 0)).count()
-    assert len(rows) == untagged
-    for r in rows:
-        assert r["topics"] and all(0 <= t["score"] <= 1 for t in r["topics"])
+def test_topic_tagger_learns_from_reviews(spark, sf001):
+    t = Tables(spark, sf001)
+    tagged = jobs.topic_tagger(spark, sf001).cache()
+    found = topic_tagger.first_tag_accuracy(tagged, t.utterances, t.topic_reviews, t.topic_catalog)
+    assert found["passages"] > 200 and found["first_tag"] >= 2 * found["most_frequent"], found
+    reviewed = t.topic_reviews.select("id", "sequence", F.lit(True).alias("reviewed")).distinct()
+    stored = t.utterances.join(reviewed, ["id", "sequence"], "left")
+    asked = stored.where("topics IS NULL OR size(topics) = 0 OR reviewed AND calendar_year_quarter >= '2024 Q1'")
+    assert tagged.count() == asked.select("id", "sequence").distinct().count() == tagged.select("id", "sequence").distinct().count()
+    labels = {r.label for r in t.topic_catalog.collect()}
+    blank = {(r.id, r.sequence) for r in t.utterances.where("text IS NULL OR text RLIKE '^[\\\\s\\\\p{Z}]*$'").collect()}
+    for r in tagged.collect():
+        names, scores = [x.label for x in r.topics], [x.score for x in r.topics]
+        assert set(names) <= labels and len(set(names)) == len(names) and scores == sorted(scores, reverse=True) and all(0 <= x <= 1 for x in scores)
+        assert names or (r.id, r.sequence) in blank
+
+
+def test_topic_tagger_without_reviews(spark, sf0001):
+    t = Tables(spark, sf0001)
+    assert all(r.topics == [] for r in topic_tagger.topic_tagger(t.utterances, t.topic_reviews.limit(0), t.topic_catalog).collect())
 
 
 def test_ticker_clusters_cover_profiled_tickers(spark, sf0001):
@@ -35,13 +47,3 @@ def test_ticker_clusters_cover_profiled_tickers(spark, sf0001):
     tickers = [r["ticker"] for r in rows]
     assert len(tickers) == len(set(tickers)) > 0
     assert {r["cluster"] for r in rows} <= set(range(5))
-
-
-def test_topic_tagger_holdout_beats_chance(spark, sf001):
-    from topictrends.models import topic_tagger as tt
-
-    t = Tables(spark, sf001)
-    labels = t.topic_catalog.count()
-    out = tt.holdout_accuracy(t.utterances, t.topic_catalog)
-    assert out["rows"] > 100
-    assert out["accuracy"] > 2.0 / labels, out

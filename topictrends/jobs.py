@@ -8,15 +8,20 @@ InvalidRequest before any passage is read.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topictrends import schema as S
 from topictrends.operators import gaps, quality, selection, stats
-from topictrends.plans import market, reports
+from topictrends.plans import agreement, cleaning, companies, drivers, forecast, history, market, reports, revisions
 from topictrends.plans import request as rq
 from topictrends.sources.tables import Tables
 
+# Default times of the two refreshes that the revision jobs compare.
+FIRST_REFRESH, SECOND_REFRESH = dt.datetime(2022, 1, 1), dt.datetime(2025, 1, 1)
+
 
 def _request(t: Tables, request_id: int | None, require_valid: bool = True) -> rq.Request:
     requests = t.report_requests
@@ -130,6 +135,45 @@ def market_topic_series(spark: SparkSession, folder: str) -> DataFrame:
     return market.market_topic_series(t.utterances, t.topic_catalog)
 
 
+def point_in_time_topic_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """The market-wide stats per topic and quarter as known at the start of each later quarter."""
+    t = Tables(spark, folder)
+    return history.point_in_time_topic_stats(t.both_deliveries, t.topic_catalog)
+
+
+def company_stress_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each company's stress in a quarter departs from its own earlier quarters."""
+    return companies.company_stress_shift(Tables(spark, folder).utterances)
+
+
+def topic_event_study(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies' stress, against all companies, around the quarter in which a topic first comes up."""
+    t = Tables(spark, folder)
+    return companies.topic_event_study(t.utterances, t.topic_catalog)
+
+
+def answer_stress_by_question(spark: SparkSession, folder: str) -> DataFrame:
+    """Which questions draw answers more stressed than the prepared remarks of the call."""
+    return companies.answer_stress_by_question(Tables(spark, folder).utterances)
+
+
+def clean_passage_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Both deliveries as one table, with company symbols, topic labels and calendar quarters repaired."""
+    t = Tables(spark, folder)
+    return cleaning.clean_passage_table(t.both_deliveries, t.companies, t.topic_catalog)
+
+
+def tag_agreement_by_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision and recall of topic tags against reviewers, per topic and threshold."""
+    t = Tables(spark, folder)
+    return agreement.tag_agreement_by_threshold(t.utterances, t.topic_reviews, t.topic_catalog)
+
+
+def stress_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each topic's market-wide mean stress forecast one quarter ahead, with a range."""
+    return forecast.stress_forecast(market_topic_series(spark, folder))
+
+
 # Request-parameter jobs that do not require a valid request
 
 
@@ -339,6 +383,33 @@ def top_stress_passages(spark: SparkSession, folder: str, request_id: int | None
     return reports.top_stress_passages(reports.detail_rows(t.utterances, _request(t, request_id), reports.STATS_COLUMNS), k)
 
 
+def stress_words(spark: SparkSession, folder: str, request_id: int | None = None) -> DataFrame:
+    """Which words go with high or low stress in each topic and quarter of a request."""
+    t = Tables(spark, folder)
+    return drivers.stress_words(reports.detail_rows(t.utterances, _request(t, request_id), reports.STATS_COLUMNS))
+
+
+def stress_change_drivers(spark: SparkSession, folder: str, request_id: int | None = None) -> DataFrame:
+    """Each company's contribution to the change of a topic's mean stress from quarter to quarter."""
+    return drivers.stress_change_drivers(_detail(Tables(spark, folder), request_id))
+
+
+def request_detail_diff(
+    spark: SparkSession, folder: str, request_id: int | None = None, first: dt.datetime = FIRST_REFRESH, second: dt.datetime = SECOND_REFRESH
+) -> DataFrame:
+    """Detail rows that a request gained and lost between two refreshes."""
+    t = Tables(spark, folder)
+    return revisions.request_detail_diff(t.both_deliveries, _request(t, request_id), first, second)
+
+
+def dashboard_revisions(
+    spark: SparkSession, folder: str, first: dt.datetime = FIRST_REFRESH, second: dt.datetime = SECOND_REFRESH
+) -> DataFrame:
+    """Points of all requests' series that were revised between two refreshes, with the dashboard's owner."""
+    t = Tables(spark, folder)
+    return revisions.dashboard_revisions(t.both_deliveries, t.report_requests, t.request_owners, first, second).points
+
+
 def approx_stress_quantiles_by_topic(spark: SparkSession, folder: str, request_id: int | None = None) -> DataFrame:
     """Approximate median and 90th percentile per topic and quarter, with the count."""
     return reports.approx_stress_quantiles(_detail(Tables(spark, folder), request_id))
@@ -377,11 +448,11 @@ def stress_score_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def topic_tagger(spark: SparkSession, folder: str) -> DataFrame:
-    """Predicted tags with confidences for passages that have text but no tags."""
+    """Topic tags learned from reviews, for passages without tags and for the reviewed test passages."""
     from topictrends.models import topic_tagger as tt
 
     t = Tables(spark, folder)
-    return tt.topic_tagger(t.utterances, t.topic_catalog)
+    return tt.topic_tagger(t.utterances, t.topic_reviews, t.topic_catalog)
 
 
 def ticker_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,126 +1,98 @@
-"""Topic tagging for passages that arrive without tags (Spark ML).
-
-A multinomial logistic regression learns, from tagged passages, the label of
-each passage's highest-scoring catalog tag from its hashed word frequencies,
-its company and its call section.
-For an untagged passage the class probabilities serve as tag confidences:
-the tagger returns the catalog labels whose probability reaches
-`min_confidence` (at least the most probable one), highest first, in the
-same array<struct<label, score>> shape as stored tags.
+"""Topic tagging for passages that arrive without tags, learned from human reviews (Spark ML).
+
+Readers named the topics of some passages. A naive Bayes model learns from their
+words how likely each topic is; a passage with several topics teaches each of them.
+Training is one pass of counting, so it scales with the reviews. Passages from
+`TEST_FROM` on take no part in learning and show how well the tags fit.
+
+The class probabilities serve as confidences: a passage gets its most probable
+topic and those that reach `min_confidence`, in the shape of stored tags.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import (
-    HashingTF,
-    Normalizer,
-    OneHotEncoder,
-    RegexTokenizer,
-    StringIndexer,
-    VectorAssembler,
-)
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topictrends import schema as S
+from topictrends.functions.columns import array_length
 from topictrends.session import spread
 
-NUM_FEATURES = 1 << 14
-CONTEXT = ["id", "sequence", "text", "ticker", "label"]
+NUM_FEATURES = 1 << 15
+SMOOTHING = 0.1
+# First quarter whose reviews are kept for testing.
+TEST_FROM = "2024 Q1"
+TAGS = "array<struct<label:string,score:double>>"
+
+
+def passages(utterances: DataFrame) -> DataFrame:
+    """One row per (id, sequence): its text, latest quarter label, and whether a stored row lacks tags."""
+    return utterances.groupBy("id", "sequence").agg(
+        F.max("text").alias("text"), F.max(S.QUARTER_LABEL).alias("period"), F.max(array_length("topics") == 0).alias("untagged"))
+
+
+def reviewed_labels(reviews: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(id, sequence, labels): the catalog topics that readers found in each reviewed passage, once each."""
+    listed = reviews.select("id", "sequence", F.explode_outer("labels").alias("topic"))
+    known = catalog.select(F.col("label").alias("topic"), F.lit(True).alias("known")).distinct()
+    return listed.join(known, "topic", "left").groupBy("id", "sequence").agg(F.collect_set(F.when(F.col("known"), F.col("topic"))).alias("labels"))
 
 
-def labelled_rows(utterances: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Tagged passages with text, labelled by their highest-scoring catalog tag."""
-    tags = utterances.where(F.col("text").isNotNull() & (F.size("topics") > 0)).select(
-        *CONTEXT, F.explode("topics").alias("tag")
-    ).where(F.col("tag.score").isNotNull() & ~F.isnan("tag.score"))
-    known = catalog.select(F.col("label").alias("_label"))
-    in_catalog = tags.join(F.broadcast(known), tags["tag.label"] == known["_label"], "inner")
-    best = in_catalog.groupBy(*CONTEXT).agg(
-        F.max_by("_label", F.struct("tag.score", F.col("_label"))).alias("topic")
-    )
-    return best
+def with_reviews(utterances: DataFrame, reviews: DataFrame, catalog: DataFrame) -> DataFrame:
+    """All passages with their reviewed labels, NULL where nobody reviewed them."""
+    return passages(utterances).join(reviewed_labels(reviews, catalog), ["id", "sequence"], "left")
 
 
 def pipeline() -> Pipeline:
-    """Feature stages first (they also apply to untagged rows), then label indexing and the model."""
-    return Pipeline(
-        stages=[
-            RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
-            HashingTF(inputCol="words", outputCol="tf", numFeatures=NUM_FEATURES),
-            Normalizer(inputCol="tf", outputCol="share", p=1.0),
-            StringIndexer(inputCols=["ticker", "label"], outputCols=["ticker_idx", "section_idx"], handleInvalid="keep"),
-            OneHotEncoder(inputCols=["ticker_idx", "section_idx"], outputCols=["ticker_vec", "section_vec"],
-                          handleInvalid="keep"),
-            VectorAssembler(inputCols=["share", "ticker_vec", "section_vec"], outputCol="features"),
-            StringIndexer(inputCol="topic", outputCol="topic_idx", handleInvalid="skip"),
-            # Held-out accuracy is the same at 30 iterations as at 100; the fit has converged.
-            LogisticRegression(family="multinomial", labelCol="topic_idx", regParam=5e-2, elasticNetParam=0.0,
-                               maxIter=30),
-        ]
-    )
-
-
-def _features(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    for stage in model.stages[:6]:
-        rows = stage.transform(rows)
-    return rows
-
-
-def _topic_labels(model: PipelineModel) -> list[str]:
-    return list(model.stages[6].labelsArray[0])
-
-
-def fit(utterances: DataFrame, catalog: DataFrame) -> PipelineModel:
-    train = spread(labelled_rows(utterances, catalog)).persist()
+    return Pipeline(stages=[
+        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=NUM_FEATURES, binary=True),
+        StringIndexer(inputCol="topic", outputCol="topic_idx", handleInvalid="skip"),
+        NaiveBayes(labelCol="topic_idx", modelType="multinomial", smoothing=SMOOTHING),
+    ])
+
+
+def fit(reviewed: DataFrame) -> PipelineModel | None:
+    """Learn from reviewed passages before `TEST_FROM`; None if no topic was found in any of them."""
+    rows = reviewed.where((F.col("period") < TEST_FROM) & F.col("text").isNotNull()).select("text", F.explode("labels").alias("topic"))
+    rows = spread(rows).persist()
     try:
-        return pipeline().fit(train)
+        return None if rows.isEmpty() else pipeline().fit(rows)
     finally:
-        train.unpersist()
-
-
-def tag(model: PipelineModel, passages: DataFrame, min_confidence: float = 0.2) -> DataFrame:
-    """(id, sequence, topics) with predicted tags for the given passages."""
-    labels = _topic_labels(model)
-    scored = model.stages[-1].transform(_features(model, passages))
-    probs = vector_to_array("probability")
-    tags = F.transform(
-        F.arrays_zip(F.array(*[F.lit(x) for x in labels]).alias("label"), probs.alias("score")),
-        lambda t: F.struct(t["label"].alias("label"), t["score"].alias("score")),
-    )
-    ranked = F.reverse(F.array_sort(F.transform(tags, lambda t: F.struct(t["score"].alias("score"), t["label"].alias("label")))))
-    keep = F.filter(ranked, lambda t, i: (t["score"] >= min_confidence) | (i == 0))
-    return scored.select(
-        "id", "sequence",
-        F.transform(keep, lambda t: F.struct(t["label"].alias("label"), t["score"].alias("score"))).alias("topics"),
-    )
-
-
-def untagged(utterances: DataFrame) -> DataFrame:
-    return utterances.where(F.col("text").isNotNull() & (F.coalesce(F.size("topics"), F.lit(0)) <= 0)).select(
-        *CONTEXT
-    )
-
-
-def topic_tagger(utterances: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Predicted tags for every stored passage that has text but no tags."""
-    model = fit(utterances, catalog)
-    return tag(model, untagged(utterances)).orderBy("id", "sequence")
-
-
-def holdout_accuracy(utterances: DataFrame, catalog: DataFrame, fraction: float = 0.2, seed: int = 7) -> dict:
-    """Top-1 accuracy on held-out tagged passages, beside the majority-label rate."""
-    rows = labelled_rows(utterances, catalog)
-    held = F.pmod(F.xxhash64("id", "sequence", F.lit(seed)), F.lit(100)) < int(fraction * 100)
-    train, test = rows.where(~held), rows.where(held)
-    model = pipeline().fit(train)
-    labels = _topic_labels(model)
-    pred = model.stages[-1].transform(_features(model, test))
-    pred = pred.withColumn("predicted", F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("prediction").cast("int") + 1))
-    out = pred.agg(F.avg((F.col("predicted") == F.col("topic")).cast("double")).alias("accuracy"),
-                   F.count(F.lit(1)).alias("rows")).first().asDict()
-    majority = train.groupBy("topic").count().orderBy(F.desc("count")).first()
-    out["majority_rate"] = test.agg(F.avg((F.col("topic") == F.lit(majority["topic"])).cast("double"))).first()[0]
-    return out
+        rows.unpersist()
+
+
+def tag(model: PipelineModel, rows: DataFrame, min_confidence: float = 0.2) -> DataFrame:
+    """`rows` with their predicted `topics`; none for a NULL or blank text."""
+    words, features, topics, bayes = model.stages
+    labels = F.array(*[F.lit(x) for x in topics.labelsArray[0]])
+    scored = bayes.transform(features.transform(words.transform(rows.withColumn("text", F.coalesce("text", F.lit(""))))))
+    tags = F.zip_with(vector_to_array("probability"), labels, lambda p, label: F.struct(p.alias("score"), label.alias("label")))
+    ranked = F.filter(F.reverse(F.array_sort(tags)), lambda t, i: (t["score"] >= min_confidence) | (i == 0))
+    found = F.transform(ranked, lambda t: F.struct(t["label"].alias("label"), F.least(t["score"], F.lit(1.0)).alias("score")))
+    return scored.select(*rows.columns, F.when(F.col("text").rlike(r"[^\s\p{Z}]"), found).otherwise(F.array().cast(TAGS)).alias("topics"))
+
+
+def topic_tagger(utterances: DataFrame, reviews: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Predicted tags for every passage that lacks tags or belongs to the test set."""
+    reviewed = with_reviews(utterances, reviews, catalog)
+    model = fit(reviewed)
+    asked = spread(reviewed.where("untagged OR (labels IS NOT NULL AND period >= '" + TEST_FROM + "')").select("id", "sequence", "text"))
+    tagged = asked.withColumn("topics", F.array().cast(TAGS)) if model is None else tag(model, asked)
+    return tagged.select("id", "sequence", "topics").orderBy("id", "sequence")
+
+
+def first_tag_accuracy(tagged: DataFrame, utterances: DataFrame, reviews: DataFrame, catalog: DataFrame) -> dict[str, float]:
+    """How often the first tag, and the most frequent topic of the learning passages, is right on the test passages."""
+    reviewed = with_reviews(utterances, reviews, catalog).where(F.size("labels") > 0)
+    common = reviewed.where(F.col("period") < TEST_FROM).select(F.explode("labels").alias("topic")).groupBy("topic").count()
+    most = common.orderBy(F.desc("count"), "topic").first()["topic"]
+    test = reviewed.where(F.col("period") >= TEST_FROM).join(tagged, ["id", "sequence"])
+    hit = F.coalesce(F.array_contains("labels", F.get("topics", F.lit(0))["label"]), F.lit(False))
+    return test.agg(
+        F.avg(hit.cast("double")).alias("first_tag"), F.avg(F.array_contains("labels", F.lit(most)).cast("double")).alias("most_frequent"),
+        F.count("*").alias("passages")).first().asDict()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topictrends import schema as S
-from topictrends.functions.columns import WELL_FORMED_LABEL, array_length, label_index, missing_as_null, quarter_label
+from topictrends.functions.columns import WELL_FORMED_LABEL, array_length, index_label, label_index, missing_as_null, quarter_label
 from topictrends.operators.selection import keep_earliest
 
 ALL_COLUMNS = [f.name for f in S.UTTERANCES.fields]
@@ -244,9 +244,7 @@ def ticker_quarter_gaps(utterances: DataFrame) -> DataFrame:
     missing = every.join(seen, ["ticker", "q"], "left_anti")
     return missing.select(
         "ticker",
-        F.concat(F.floor(F.col("q") / 4).cast("string"), F.lit(" Q"), (F.pmod("q", F.lit(4)) + 1).cast("string")).alias(
-            S.QUARTER_LABEL
-        ),
+        F.lpad(index_label(F.col("q")), 7, "0").alias(S.QUARTER_LABEL),
     ).orderBy("ticker", S.QUARTER_LABEL)
 
 

@@ -66,6 +66,13 @@ TIEBREAK = (
 )
 
 
+def dedup_order(df: DataFrame, tiebreak: Sequence[str] = TIEBREAK) -> list[Column]:
+    """The order in which the first of several repeats is kept: lowest sequence first, NULL lowest."""
+    types = dict(df.dtypes)
+    usable = [c for c in tiebreak if c in types and not types[c].startswith("map")]
+    return [F.col(c).asc_nulls_first() for c in ("sequence", *usable)]
+
+
 def keep_earliest(
     df: DataFrame,
     keys: Sequence[str] = S.DEDUP_KEYS,
@@ -76,10 +83,7 @@ def keep_earliest(
     Planned as a partial WindowGroupLimit before the shuffle, so repeats inside
     one input split are dropped before they are sent.
     """
-    types = dict(df.dtypes)
-    usable = [c for c in tiebreak if c in types and not types[c].startswith("map")]
-    order = [F.col("sequence").asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in usable]
-    w = Window.partitionBy(*keys).orderBy(*order)
+    w = Window.partitionBy(*keys).orderBy(*dedup_order(df, tiebreak))
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 

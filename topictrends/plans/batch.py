@@ -17,6 +17,7 @@ other requests are delivered.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -54,21 +55,26 @@ def membership_join(passages: DataFrame, members: DataFrame, salt_buckets: int =
     return salted.join(spread, ["ticker", "_salt"], "inner").drop("_salt")
 
 
-def request_candidates(utterances: DataFrame, requests: DataFrame, **join_opts) -> DataFrame:
-    """Passages that qualify for a valid request, with request_id, group and topic; repeats included."""
+def request_candidates(
+    utterances: DataFrame, requests: DataFrame, whole: bool = False, extra: Sequence[str] = (), **join_opts
+) -> DataFrame:
+    """Passages that qualify for a valid request, with request_id, group and topic; repeats included.
+
+    A digest stands for the text and only the columns of stats and series are there,
+    unless `whole` asks for all; `extra` names more columns.
+    """
     params = _request_params(requests)
     members = rq.group_membership(requests).join(params.select("request_id"), "request_id", "left_semi")
-    passages = utterances.where(
+    columns = S.SCALAR_COLUMNS if whole else ["id", "sequence", "ticker", "speaker", "text", S.SCORE, *S.CALENDAR_COLUMNS, "created_at"]
+    columns = [*columns, *extra]
+    passages = (utterances if whole else utterances.withColumn("text", text_digest())).where(
         F.col("ticker").isNotNull() & F.col(S.QUARTER_LABEL).isNotNull() & (F.size("topics") > 0)
-    ).select("id", "sequence", "ticker", "speaker", text_digest().alias("text"), S.SCORE, *S.CALENDAR_COLUMNS, "created_at", "topics")
+    ).select(*columns, "topics")
     paired = membership_join(passages, members, **join_opts).join(params, "request_id").where(
         F.col(S.QUARTER_LABEL).between(F.col("_start"), F.col("_end"))
     )
     first = F.get(qualifying_tags(F.col("_req_topics"), F.col("_req_threshold")), 0)["label"]
-    return paired.select(
-        "request_id", "id", "sequence", "ticker", "speaker", "text", S.SCORE, *S.CALENDAR_COLUMNS,
-        "created_at", "group", "measure", "grouping", first.alias("topics"),
-    ).where(F.col("topics").isNotNull())
+    return paired.select("request_id", *columns, "group", "measure", "grouping", first.alias("topics")).where(F.col("topics").isNotNull())
 
 
 @dataclass

@@ -7,6 +7,8 @@ the Python driver and the tag test stays a per-row array filter with no join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,19 +27,25 @@ def catalog_labels(catalog: DataFrame) -> Column:
     return catalog.select(F.collect_set("label")).scalar()
 
 
-def market_detail_rows(utterances: DataFrame, catalog: DataFrame, threshold: float = S.DEFAULT_THRESHOLD) -> DataFrame:
-    """Rows with a non-null ticker and a qualifying catalog tag, one topic each, repeats removed."""
+def market_candidates(
+    utterances: DataFrame, catalog: DataFrame, threshold: float = S.DEFAULT_THRESHOLD, extra: Sequence[str] = ()
+) -> DataFrame:
+    """Rows with a non-null ticker and a qualifying catalog tag, one topic each; repeats included."""
     # The label array is projected as a column first: Spark evaluates the
     # subquery once per query and the tag filter reads it like any column.
     first = F.get(qualifying_tags(F.col("_labels"), threshold), 0)["label"]
-    df = (
+    return (
         utterances.withColumn("text", text_digest())
         .where(F.col("ticker").isNotNull())
-        .select(*MARKET_COLUMNS, "topics", catalog_labels(catalog).alias("_labels"))
-        .select(*MARKET_COLUMNS, first.alias("topics"))
+        .select(*MARKET_COLUMNS, *extra, "topics", catalog_labels(catalog).alias("_labels"))
+        .select(*MARKET_COLUMNS, *extra, first.alias("topics"))
         .where(F.col("topics").isNotNull())
     )
-    return keep_earliest(df)
+
+
+def market_detail_rows(utterances: DataFrame, catalog: DataFrame, threshold: float = S.DEFAULT_THRESHOLD) -> DataFrame:
+    """Rows with a non-null ticker and a qualifying catalog tag, one topic each, repeats removed."""
+    return keep_earliest(market_candidates(utterances, catalog, threshold))
 
 
 def market_topic_stats(utterances: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -263,7 +263,7 @@ TICKER_QUARTER_GAPS = """WITH seen AS (
 ), spans AS (
   SELECT ticker, unnest(range(min(q), max(q) + 1)) AS q FROM seen GROUP BY ticker
 )
-SELECT ticker, CAST(q // 4 AS VARCHAR) || ' Q' || CAST(q % 4 + 1 AS VARCHAR) AS calendar_year_quarter
+SELECT ticker, lpad(CAST(q // 4 AS VARCHAR), 4, '0') || ' Q' || CAST(q % 4 + 1 AS VARCHAR) AS calendar_year_quarter
 FROM spans s WHERE NOT EXISTS (SELECT 1 FROM seen x WHERE x.ticker = s.ticker AND x.q = s.q)
 ORDER BY ticker, calendar_year_quarter"""
 
@@ -502,8 +502,79 @@ MARKET_TOPIC_SERIES = _with(_MARKET, stats_cte("st", "mdetail", ["topics"]), den
 FROM dn ORDER BY topics, calendar_year_quarter"""
 )
 
+# Companies and calls
+
+COMPANY_STRESS_SHIFT = f"""WITH quarters AS (
+  SELECT ticker, calendar_year_quarter, count(*) AS "count", avg(fs_stress_score) AS mean
+  FROM ({DEDUP_UTTERANCES})
+  WHERE ticker IS NOT NULL AND calendar_year_quarter IS NOT NULL AND {X} IS NOT NULL
+  GROUP BY ALL
+), past AS (
+  SELECT *, count(*) OVER earlier AS prior_quarters, avg(mean) OVER earlier AS prior_avg, stddev_samp(mean) OVER earlier AS prior_std
+  FROM quarters
+  WINDOW earlier AS (PARTITION BY ticker ORDER BY calendar_year_quarter ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT ticker, calendar_year_quarter, "count", mean AS avg_fs_stress_score, prior_quarters, prior_avg, prior_std,
+       CASE WHEN prior_std >= 0.000001 THEN (mean - prior_avg) / prior_std END AS shift
+FROM past"""
+
+_QUARTER_NO = "CAST(substr(calendar_year_quarter, 1, 4) AS INT) * 4 + CAST(substr(calendar_year_quarter, 7, 1) AS INT) - 1"
+_PLACED = "regexp_full_match(calendar_year_quarter, '[0-9]{4} Q[1-4]')"
+
+TOPIC_EVENT_STUDY = f"""WITH shifts AS (
+  SELECT ticker, {_QUARTER_NO} AS q, avg_fs_stress_score - avg(avg_fs_stress_score) OVER (PARTITION BY calendar_year_quarter) AS excess
+  FROM ({COMPANY_STRESS_SHIFT}) WHERE {_PLACED}
+), first AS (
+  SELECT ticker, tag.label AS topics, min({_QUARTER_NO}) AS q0
+  FROM (SELECT ticker, calendar_year_quarter, unnest(topics) AS tag FROM utterances WHERE {_PLACED})
+  WHERE tag.score >= 0.9 AND tag.label IN (SELECT label FROM topic_catalog)
+  GROUP BY ALL
+)
+SELECT topics, CAST(q - q0 AS INT) AS quarters_after, count(*) AS companies, avg(excess) AS avg_excess
+FROM shifts JOIN first USING (ticker)
+WHERE EXISTS (SELECT 1 FROM shifts s WHERE s.ticker = first.ticker AND s.q < q0)
+GROUP BY ALL"""
+
+ANSWER_STRESS_BY_QUESTION = f"""WITH rows AS (
+  SELECT id, sequence, label, speaker, {X} AS score FROM ({DEDUP_UTTERANCES}) WHERE sequence IS NOT NULL
+), asked AS (
+  SELECT id, sequence, coalesce(list_sort(list_distinct(list(speaker) FILTER (speaker IS NOT NULL))), []) AS speakers
+  FROM rows WHERE label = 'question' GROUP BY ALL
+), answered AS (
+  SELECT a.id, max(q.sequence) AS sequence, a.score, a.sequence AS own
+  FROM (SELECT *, row_number() OVER () AS n FROM rows WHERE label = 'answer') a JOIN asked q ON a.id = q.id AND q.sequence < a.sequence
+  GROUP BY a.id, a.score, a.sequence, a.n
+), per AS (SELECT id, sequence, count(*) AS answers, avg(score) AS answer_stress FROM answered GROUP BY ALL),
+remarks AS (SELECT id, avg(score) AS remarks_stress FROM rows WHERE label = 'presentation' GROUP BY ALL)
+SELECT id, sequence, speakers, coalesce(answers, 0) AS answers, answer_stress, remarks_stress, answer_stress - remarks_stress AS pressure
+FROM asked LEFT JOIN per USING (id, sequence) LEFT JOIN remarks USING (id)"""
+
+# Reviews and cleaning
+
+TAG_AGREEMENT_BY_THRESHOLD = """WITH p AS (
+  SELECT id, sequence, list(topics) AS tags FROM utterances SEMI JOIN topic_reviews USING (id, sequence) GROUP BY ALL
+), r AS (SELECT DISTINCT id, sequence, unnest(labels) AS label FROM topic_reviews SEMI JOIN p USING (id, sequence)),
+b AS (
+  SELECT id, sequence, tag.label AS label, max(tag.score) AS best
+  FROM (SELECT id, sequence, unnest(flatten(tags)) AS tag FROM p) WHERE tag.score IS NOT NULL GROUP BY ALL
+), grid AS (SELECT label, k / 100.0::DOUBLE AS threshold FROM topic_catalog, (SELECT unnest(range(101)) AS k)),
+counts AS (
+  SELECT g.label, g.threshold,
+         (SELECT count(*) FROM b WHERE b.label = g.label AND best >= threshold) AS tagged,
+         (SELECT count(*) FROM r WHERE r.label = g.label) AS reviewed,
+         (SELECT count(*) FROM b JOIN r USING (id, sequence, label) WHERE label = g.label AND best >= threshold) AS agreed
+  FROM grid g
+)
+SELECT label AS topics, threshold, tagged, reviewed, agreed,
+       CASE WHEN tagged > 0 THEN agreed / tagged END AS precision, CASE WHEN reviewed > 0 THEN agreed / reviewed END AS recall
+FROM counts"""
+
 # Query name -> reference SQL, for every job whose result the SQL states exactly.
 BY_QUERY = {
+    "tag_agreement_by_threshold": TAG_AGREEMENT_BY_THRESHOLD,
+    "company_stress_shift": COMPANY_STRESS_SHIFT,
+    "topic_event_study": TOPIC_EVENT_STUDY,
+    "answer_stress_by_question": ANSWER_STRESS_BY_QUESTION,
     "scan_utterances": SCAN_UTTERANCES,
     "ticker_list": TICKER_LIST,
     "validate_requests": VALIDATE_REQUESTS,

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topictrends import schema as S
-from topictrends.functions.columns import qualifying_tags, text_digest
+from topictrends.functions.columns import text_digest
 from topictrends.operators import quality, stats
 from topictrends.operators.selection import (
     TIEBREAK,
@@ -32,8 +32,7 @@ from topictrends.operators.selection import (
     keep_earliest,
 )
 from topictrends.plans import batch as all_requests
-from topictrends.plans import reports
-from topictrends.plans.market import catalog_labels
+from topictrends.plans import market, reports
 from topictrends.plans.request import Request
 from topictrends.session import materialize
 from topictrends.streaming import batches
@@ -118,17 +117,9 @@ def request_candidates(stream: DataFrame, req: Request) -> DataFrame:
     return df.withColumn("group", group_of(F.col("ticker"), req.membership))
 
 
-def market_candidates(stream: DataFrame, catalog: DataFrame, threshold: float = S.DEFAULT_THRESHOLD) -> DataFrame:
+def market_candidates(stream: DataFrame, catalog: DataFrame) -> DataFrame:
     """Arriving rows with a non-null ticker and a qualifying catalog tag."""
-    first = F.get(qualifying_tags(F.col("_labels"), threshold), 0)["label"]
-    return (
-        stream.where(F.col("ticker").isNotNull())
-        .withColumn("_labels", catalog_labels(catalog))
-        .withColumn("topics", first)
-        .drop("_labels")
-        .where(F.col("topics").isNotNull())
-        .withColumn("group", F.lit(None).cast("string"))
-    )
+    return market.market_candidates(stream, catalog).withColumn("group", F.lit(None).cast("string"))
 
 
 def narrow(candidates: DataFrame) -> DataFrame:
