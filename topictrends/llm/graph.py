@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,16 +29,16 @@ def local_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes[moved], nodes[label[moved]]
 
 
-def components(edges: DataFrame) -> DataFrame:
+def components(edges: DataFrame, save: Callable[[DataFrame], DataFrame] = common.keep) -> DataFrame:
     """(node, root) for every node of `edges` (columns a, b); root is the smallest node reachable.
 
     Alternates two steps until nothing changes: each node hands its larger
     neighbours, then its smaller ones, to its smallest neighbour. The number of
     edges never grows and paths shrink fast, so a few rounds suffice. Each
-    round is written to the shared checkpoint folder. NULL nodes are left out.
+    round is written to the shared checkpoint folder, by `save`. NULL nodes are left out.
     """
     e = edges.select("a", "b").where("a <> b")
-    e = common.keep(e.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    e = save(e.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     seen = None
     while (state := tuple(e.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())) != seen:
         seen = state
@@ -47,7 +49,7 @@ def components(edges: DataFrame) -> DataFrame:
         small = large.join(low, "a").select(F.explode(F.array(
             F.struct(F.col("a"), F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")),
         )).alias("e")).select("e.*").where("a <> b").distinct()
-        e = common.keep(small)
+        e = save(small)
     return e.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
         e.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
     )
