@@ -1,7 +1,9 @@
 from __future__ import annotations
 
+import pytest
+
 import corpus_pipeline
-from odd_rows import documents, prose
+from odd_rows import clashing, documents, prose
 
 
 def test_stages_remove_what_they_should_and_keep_the_rest(spark, tmp_path):
@@ -24,6 +26,27 @@ def test_stages_remove_what_they_should_and_keep_the_rest(spark, tmp_path):
     assert sum(len(r.text.split()) for r in docs.collect()) > 0.8 * 40 * 120
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_stages_take_any_ids_and_columns(spark, tmp_path, name, stage):
+    leak = prose(900, 40, 40_000)
+    folder = str(tmp_path)
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    texts = {(i, k): prose(10 * k + (i or 0), 120, 40_000) for i in (None, 7) for k in range(6)}
+    gone = {(None, "copy"): texts[7, 2], (None, "leak"): prose(50, 100, 40_000) + " " + leak, (7, "short"): "too short", (7, "null"): None}
+    docs = clashing(documents(spark, texts | gone))
+    for extra in ("row_key", "kept_key", "copies", "repeat", "hit_key", "taken_key", "lines", "kept_lines", "line", "source_size"):
+        docs = docs.selectExpr("*", f"concat('{extra}', doc_id) AS {extra}")
+    out = stage(spark, docs, folder)
+    assert out.columns[: len(docs.columns)] == docs.columns and len(set(out.columns)) == len(out.columns)
+    out.write.parquet(f"{folder}/out")
+    rows = spark.read.parquet(f"{folder}/out").collect()
+    assert all(r[c] == (None if r.doc_id is None else f"{c}{r.doc_id}") for r in rows for c in ("row_key", "copies", "repeat", "kept_lines"))
+    left = {(r.doc_id, r.text) for r in rows}
+    if name != "source mix":
+        assert {(i, t) for (i, _), t in texts.items()} - left <= {(None, texts[7, 2]), (7, texts[7, 2])}
+    assert stage(spark, docs.limit(0), folder).count() == 0
+
+
 def test_documents_without_an_own_id_stay_apart(spark, tmp_path):
     leak = prose(900, 40, 40_000)
     texts = {(i, k): prose(10 * k + (i or 0), 120, 40_000) for i in (None, 7) for k in range(6)}
