@@ -91,10 +91,13 @@ def keep(df: DataFrame) -> DataFrame:
     return session.materialize(df)
 
 
-def store(df: DataFrame) -> DataFrame:
-    """Like `keep`, as a compressed Parquet table, whose size then guides the choice of joins."""
+def store(df: DataFrame, distinct: str | None = None) -> DataFrame:
+    """Like `keep`, as a compressed Parquet table, whose size then guides the choice of joins.
+
+    `distinct` names a column with few repeated values, which a dictionary doesn't make smaller.
+    """
     path = f"{session.checkpoint_dir(df.sparkSession)}/kept-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.options(**{f"parquet.enable.dictionary#{distinct}": "false"} if distinct else {}).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
