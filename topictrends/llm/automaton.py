@@ -88,7 +88,7 @@ class Automaton:
                     self.next[a][c] = [child, n]
 
     def log_likelihood(self, s: str) -> float:
-        """Natural log probability of a string; unseen steps stay in their state at a small chance."""
+        """Natural log probability of a string; an unseen step has a small chance and leads back to the start."""
         state, log = 0, 0.0
         for c in s:
             step = self.next[state].get(c)
@@ -98,4 +98,5 @@ class Automaton:
                 state = step[0]
             else:
                 log += math.log(1 / ALPHABET / n)
+                state = 0
         return log + math.log((self.ends[state] + 1 / ALPHABET) / (self.totals[state] + 1))

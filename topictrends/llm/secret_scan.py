@@ -1,14 +1,16 @@
 """Find credentials in texts by known patterns and by learned formats.
 
 Three patterns name credentials outright. Those found in a sample of the
-documents teach one automaton for each kind, and ordinary strings of the same
-sample, which lack letters or digits, teach another. Every other run of
-credential characters with both, in every text, is then scored: one that a
-credential format explains far better than ordinary text does is reported as well.
+documents teach one automaton for each kind. Other strings of the same sample
+that lack letters or digits, nearly all ordinary, teach one for words and one for
+numbers. Every other run of six credential characters or more, in every text, is
+then scored: one that a credential format explains far better than ordinary text
+does is reported as well.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterable, Iterator
 
@@ -25,12 +27,14 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile("AKIA[A-Z0-9]+")
 HEX = re.compile("[0-9a-f]+")
 LONG_HEX = re.compile("[0-9a-f]{24,}")
-RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}", re.A)
-MIXED = re.compile(r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]", re.A)
+RUN = re.compile(r"[A-Za-z0-9+/_=-]{6,}", re.A)
+LETTER, DIGIT = re.compile("[A-Za-z]"), re.compile("[0-9]")
 # Bounds of what the automata learn from: documents looked at, and strings of each kind.
 SAMPLE_DOCUMENTS, MOST_EXAMPLES = 20_000, 1_000
-# Log likelihood gain per character that a learned format must show at least.
-LEAST_GAIN = 0.25
+# How many times likelier a string must be as a credential than as ordinary text: about one in so many strings is one.
+LEAST_ODDS = 100_000
+# Ordinary strings that a task remembers, so that common words are scored once.
+REMEMBERED = 200_000
 
 Span = tuple[int, int, int]
 
@@ -45,29 +49,46 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def other_runs(text: str, spans: list[Span]) -> Iterator[tuple[int, int, str]]:
-    """Runs of credential characters outside the given spans."""
+    """Runs of credential characters outside the given spans, which are in order."""
+    i = reach = 0
     for m in RUN.finditer(text):
-        if not any(start < m.end() and m.start() < end for start, _, end in spans):
+        while i < len(spans) and spans[i][0] < m.end():
+            reach = max(reach, spans[i][2])
+            i += 1
+        if reach <= m.start():
             yield m.start(), m.end(), m[0]
 
 
+def ordinary_kind(s: str) -> int | None:
+    """3 for words, 4 for numbers; None for a string with letters and digits, which teaches nothing about ordinary text."""
+    letters, digits = LETTER.search(s), DIGIT.search(s)
+    return None if letters and digits else 4 if digits else 3
+
+
 class Formats:
-    """Automata for credential formats and for ordinary strings, and the gain that tells them apart."""
+    """Automata for credential formats (examples 0 to 2) and for ordinary strings (3 and 4)."""
 
     def __init__(self, examples: dict[int, list[str]]):
-        ordinary = examples.get(3, [])
         self.formats = [Automaton(examples[k]) for k in (0, 1, 2) if examples.get(k)]
-        self.ordinary = Automaton(ordinary[::2])
-        # No ordinary string that the automaton did not learn from may pass.
-        self.least = max([LEAST_GAIN, *map(self.gain, ordinary[1::2])])
-
-    def gain(self, s: str) -> float:
-        if not self.formats:
-            return float("-inf")
-        return (max(f.log_likelihood(s) for f in self.formats) - self.ordinary.log_likelihood(s)) / len(s)
+        self.ordinary = [Automaton(examples.get(k, [])) for k in (3, 4)]
+        self.rejected: set[str] = set()
 
     def fits(self, s: str) -> bool:
-        return self.gain(s) > self.least
+        """Whether a credential format explains the string `LEAST_ODDS` times better than ordinary text does."""
+        best = lambda automata: max(a.log_likelihood(s) for a in automata)
+        return best(self.formats) - best(self.ordinary) > math.log(LEAST_ODDS)
+
+    def learned_spans(self, text: str, spans: list[Span]) -> list[Span]:
+        """Further credentials of a text, outside the given spans."""
+        if not self.formats:
+            return []
+        fitting = set()
+        for s in set(RUN.findall(text)) - self.rejected:
+            if self.fits(s):
+                fitting.add(s)
+            elif len(self.rejected) < REMEMBERED and len(s) < 100:
+                self.rejected.add(s)
+        return [(a, 3, b) for a, b, s in other_runs(text, spans) if s in fitting] if fitting else []
 
 
 def learn_formats(texts: DataFrame, sample_documents: int, most_examples: int) -> Formats:
@@ -80,9 +101,9 @@ def learn_formats(texts: DataFrame, sample_documents: int, most_examples: int) -
                 spans = pattern_spans(text or "")
                 for start, kind, end in spans:
                     found.add((kind, ASSIGN.match(text, start, end)[2] if kind == 0 else text[start:end]))
-                found.update((3, s) for _, _, s in other_runs(text or "", spans) if not MIXED.search(s))
+                found.update((kind, s) for _, _, s in other_runs(text or "", spans) if (kind := ordinary_kind(s)))
             rows = sorted(found, key=lambda x: (x[0], xxh64_intdigest(x[1].encode())))
-            first = {k: next((i for i, r in enumerate(rows) if r[0] == k), 0) for k in range(4)}
+            first = {k: next((i for i, r in enumerate(rows) if r[0] == k), 0) for k in range(5)}
             rows = [r for i, r in enumerate(rows) if i - first[r[0]] < most_examples]
             yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in rows], pa.int32()), pa.array([s for _, s in rows], pa.string())], ["kind", "string"])
 
@@ -111,12 +132,12 @@ def find_secrets(
     span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fits = shared.value.fits
+        formats = shared.value
         for batch in common.pieces(batches, "text", 16_000_000):
             secrets = []
             for text in batch.column("text").to_pylist():
                 spans = pattern_spans(text or "")
-                spans = sorted([*spans, *((a, 3, b) for a, b, s in other_runs(text or "", spans) if MIXED.search(s) and fits(s))])
+                spans = sorted([*spans, *formats.learned_spans(text or "", spans)])
                 secrets.append([{"kind": KINDS[k], "start": a, "end": b} for a, k, b in spans])
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(secrets, pa.list_(span))], ["id", "secrets"])
 
