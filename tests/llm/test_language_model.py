@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -60,6 +61,33 @@ def test_lanes_do_not_change_a_score():
     assert gru.score(p, texts, 2, 16) == pytest.approx([gru.score(p, [t], 1, 7)[0] for t in texts], rel=1e-4)
 
 
+def test_a_very_long_text_takes_no_more_room_than_its_tokens():
+    p, r = gru.new_model(3, 4, 8), np.random.default_rng(2)
+    texts = [np.append(r.integers(1, 13, 100_000), 0), *(np.array([3, 0]) for _ in range(255))]
+    tracemalloc.start()
+    gru.score(p, texts)
+    gru.train(p, texts, 1)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 100 * sum(map(len, texts))
+
+
+def test_gradients_are_those_of_the_likelihood():
+    r = np.random.default_rng(3)
+    p = {k: v.astype(np.float64) for k, v in gru.new_model(3, 4, 8).items()}
+    states, y = r.normal(size=(40, 8)), r.integers(0, 13, 40)
+    grads = {k: np.zeros_like(v) for k, v in p.items()}
+    _, back = gru.log_likelihood(p, states, y, grads)
+    for values, slopes in ((p["word_w"], grads["word_w"]), (p["word_b"], grads["word_b"]), (p["class_w"], grads["class_w"]), (states, back)):
+        for at in (tuple(r.integers(0, n) for n in values.shape) for _ in range(5)):
+            ends = []
+            for step in (0.01, -0.02):
+                values[at] += step
+                ends.append(-gru.log_likelihood(p, states, y)[0].sum())
+            values[at] += 0.01
+            assert slopes[at] == pytest.approx((ends[0] - ends[1]) / 0.02, abs=0.01)
+
+
 def test_probabilities_sum_to_one():
     p = gru.new_model(3, 4, 8)
     total = sum(math.exp(gru.score(p, [np.array([5, w])])[0] - gru.score(p, [np.array([5])])[0]) for w in range(13))
