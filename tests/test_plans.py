@@ -30,6 +30,14 @@ def test_series_reads_only_needed_columns(spark, sf001):
             assert unused not in line, line
 
 
+def test_reports_over_all_tags_shuffle_digests_only(spark, sf001):
+    for name in ("stats_by_topic_all_tags", "topic_overlap_counts"):
+        plan = _formatted(getattr(jobs, name)(spark, sf001))
+        scans = [line for line in plan.splitlines() if line.startswith("ReadSchema:") and "fs_stress_score" in line]
+        assert scans and not any(f",{unused}:" in line for line in scans for unused in ("title", "quarter", "year", "date", "label")), name
+        assert "sha2(" in plan, name
+
+
 def test_series_read_the_checkpointed_stats(spark, sf001):
     plan = _formatted(jobs.trend_report(spark, sf001))
     assert "Scan parquet" not in plan and "ExistingRDD" in plan

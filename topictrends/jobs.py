@@ -367,13 +367,13 @@ def detail_all_topics(spark: SparkSession, folder: str, request_id: int | None =
 def stats_by_topic_all_tags(spark: SparkSession, folder: str, request_id: int | None = None) -> DataFrame:
     """Stress measures per quarter and topic when every qualifying topic counts."""
     t = Tables(spark, folder)
-    return stats.stats_by_topic(reports.detail_all_topics_rows(t.utterances, _request(t, request_id)))
+    return stats.stats_by_topic(reports.stats_all_topics_rows(t.utterances, _request(t, request_id)))
 
 
 def topic_overlap_counts(spark: SparkSession, folder: str, request_id: int | None = None) -> DataFrame:
     """Per quarter, passages qualifying for both topics of each pair."""
     t = Tables(spark, folder)
-    return reports.topic_overlap_counts(reports.detail_all_topics_rows(t.utterances, _request(t, request_id)))
+    return reports.topic_overlap_counts(reports.stats_all_topics_rows(t.utterances, _request(t, request_id)))
 
 
 def top_stress_passages(spark: SparkSession, folder: str, request_id: int | None = None, k: int = 10) -> DataFrame:

@@ -278,16 +278,20 @@ def request_funnel(utterances: DataFrame, req: Request) -> DataFrame:
     return first4.unionByName(detail).orderBy("stage_no")
 
 
-def detail_all_topics_rows(utterances: DataFrame, req: Request) -> DataFrame:
-    """Detail rows when a passage counts under every distinct qualifying label."""
-    df = filter_tickers(utterances, req.tickers)
+def detail_all_topics_rows(utterances: DataFrame, req: Request, columns: Sequence[str] | None = None) -> DataFrame:
+    """Detail rows when a passage counts under every distinct qualifying label; `columns` as in `detail_rows`."""
+    df = filter_tickers(utterances if columns is None else utterances.select(*columns), req.tickers)
     df = filter_quarter_range(df, req.start_label, req.end_label)
     labels = F.array_distinct(F.transform(qualifying_tags(list(req.topics), req.threshold), lambda t: t["label"]))
     exploded = df.withColumn("topics", F.explode(labels))
     kept = keep_earliest(exploded, [*S.DEDUP_KEYS, "topics"])
-    return kept.select(
-        *S.SCALAR_COLUMNS, "topics", group_of(F.col("ticker"), req.membership).alias("group")
-    )
+    scalars = [c for c in S.SCALAR_COLUMNS if columns is None or c in columns]
+    return kept.select(*scalars, "topics", group_of(F.col("ticker"), req.membership).alias("group"))
+
+
+def stats_all_topics_rows(utterances: DataFrame, req: Request) -> DataFrame:
+    """`detail_all_topics_rows` reduced like `stats_rows`: few columns, and a digest for the text."""
+    return detail_all_topics_rows(utterances.withColumn("text", text_digest()), req, STATS_COLUMNS)
 
 
 def detail_all_topics(utterances: DataFrame, req: Request) -> DataFrame:
