@@ -58,3 +58,9 @@ def test_documents_without_an_own_id_stay_apart(spark, tmp_path):
         docs = stage(spark, docs, folder)
     want = [(i, texts[i, k]) for i in (None, 7) for k in range(6)]
     assert sorted(map(str, want)) == sorted(str((r.doc_id, r.text)) for r in docs.collect())
+
+
+def test_line_dedup_removes_lines_edited_at_both_ends(spark, tmp_path):
+    words = prose(3, 30).replace("\n", " ").split()
+    docs = documents(spark, {1: " ".join(words), 2: " ".join(["Changed", *words[1:-1], "here"]) + "\nkept tail"})
+    assert {r.doc_id: r.text for r in corpus_pipeline.line_dedup(spark, docs, str(tmp_path)).collect()} == {1: " ".join(words), 2: "kept tail"}
