@@ -105,3 +105,15 @@ def test_missing_tags_count_alike_in_both_ansi_modes(spark, ansi):
         assert 13 in [r[-1] for r in funnel]
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_quarantine_knows_copies_from_earlier_batches_and_runs(spark, tmp_path):
+    # Made-up passages: a clean one and one without a score, each arriving again later.
+    clean, broken = (1, 1, "AAA", "x", "clean", 0.5, "2020 Q1", [("a", 0.9)]), (1, 2, "AAA", "x", "broken", None, "2020 Q1", [("a", 0.9)])
+    companies = spark.createDataFrame([("AAA",)], "ticker string")
+    for arriving in ([clean, broken, clean], [clean, broken]):
+        frame(spark, arriving).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        got = streams.stream_quarantine(streams.passage_stream(spark, f"{tmp_path}/in"), companies, f"{tmp_path}/ck", f"{tmp_path}/out")
+    want = quality.validate_utterances(spark.read.parquet(f"{tmp_path}/in"), companies)
+    assert sorted((r.sequence, r.rule) for r in got.collect()) == sorted((r.sequence, r.rule) for r in want.collect())
+    assert [r.text for r in spark.read.parquet(f"{tmp_path}/out/clean").collect()] == ["clean"]

@@ -112,12 +112,17 @@ def validate_utterances(utterances: DataFrame, companies: DataFrame) -> DataFram
 
     Rules are evaluated once per distinct row, then its copies are re-emitted.
     """
-    df = with_known_ticker(distinct_rows(utterances), companies)
+    return broken_rules(distinct_rows(utterances).withColumn("_again", F.lit(False)), companies)
+
+
+def broken_rules(rows: DataFrame, companies: DataFrame) -> DataFrame:
+    """The rules that `distinct_rows` break, for each copy; where `_again` is true, the first copy came before these rows."""
+    df = with_known_ticker(rows, companies)
     rules = F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in rule_flags(df)]))
-    flagged = df.select("id", "sequence", "ticker", S.QUARTER_LABEL, "created_at", "_n", rules.alias("_rules"))
-    flagged = flagged.where((F.size("_rules") > 0) | (F.col("_n") > 1))
+    flagged = df.select("id", "sequence", "ticker", S.QUARTER_LABEL, "created_at", "_n", "_again", rules.alias("_rules"))
+    flagged = flagged.where((F.size("_rules") > 0) | (F.col("_n") > 1) | F.col("_again"))
     copies = _copies(flagged)
-    all_rules = F.when(F.col("_copy"), F.array_append("_rules", F.lit("repeated_row"))).otherwise(F.col("_rules"))
+    all_rules = F.when(F.col("_copy") | F.col("_again"), F.array_append("_rules", F.lit("repeated_row"))).otherwise(F.col("_rules"))
     return copies.select(
         "id", "sequence", "ticker", S.QUARTER_LABEL, "created_at", F.explode(all_rules).alias("rule")
     )
@@ -125,7 +130,12 @@ def validate_utterances(utterances: DataFrame, companies: DataFrame) -> DataFram
 
 def clean_rows(utterances: DataFrame, companies: DataFrame) -> DataFrame:
     """The stored rows that break no rule, unchanged (first copies only)."""
-    df = with_known_ticker(distinct_rows(utterances), companies)
+    return unbroken(distinct_rows(utterances), companies)
+
+
+def unbroken(rows: DataFrame, companies: DataFrame) -> DataFrame:
+    """Those of `distinct_rows` that break no rule."""
+    df = with_known_ticker(rows, companies)
     broken = F.lit(False)
     for _, c in rule_flags(df):
         broken = broken | c

@@ -21,11 +21,13 @@ def append(rows: DataFrame, path: str, batch: int) -> None:
     rows.withColumns(numbers).write.mode("append").partitionBy(*PARTITIONS).parquet(path)
 
 
-def read(spark: SparkSession, path: str, schema: T.StructType, batch: int | None = None) -> DataFrame:
-    """All rows written so far, or those of one batch; none if the table was only just created."""
+def read(spark: SparkSession, path: str, schema: T.StructType, batch: int | None = None, before: int | None = None) -> DataFrame:
+    """All rows written so far, or those of one batch or of all `before` one; none if the table was only just created."""
     stored = spark.read.schema(T.StructType([*schema.fields, *(T.StructField(c, T.LongType()) for c in PARTITIONS)])).parquet(path)
     if batch is not None:
         stored = stored.where(F.col("batch") == batch)
+    if before is not None:
+        stored = stored.where(F.col("batch") < before)
     latest = stored.groupBy("batch").agg(F.max("attempt").alias("attempt"))
     return stored.join(latest, PARTITIONS, "left_semi").drop(*PARTITIONS)
 

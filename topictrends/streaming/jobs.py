@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,9 +34,8 @@ from topictrends.operators.selection import (
 from topictrends.plans import batch as all_requests
 from topictrends.plans import market, reports
 from topictrends.plans.request import Request
-from topictrends.session import materialize
+from topictrends.session import materialize, store
 from topictrends.streaming import batches
-from topictrends.streaming.state import copy_flags
 
 
 def passage_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
@@ -188,22 +187,33 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
+SEEN_SCHEMA = T.StructType([T.StructField("row", T.BinaryType())])
+
+
+def row_digest() -> Column:
+    """A digest of all columns of a passage."""
+    # JSON cuts timestamps to milliseconds, so they go in as full-precision strings.
+    exact = [F.col(c).cast("string").alias(c) if c == "created_at" else F.col(c) for c in quality.ALL_COLUMNS]
+    return F.unhex(F.sha2(F.to_json(F.struct(*exact)), 256))
+
+
 def stream_quarantine(stream: DataFrame, companies: DataFrame, checkpoint: str, out: str) -> DataFrame:
-    """Divert rule-breaking arrivals to the table `quarantine`; pass clean rows on unchanged to `clean`."""
+    """Divert rule-breaking arrivals to the table `quarantine`; pass clean rows on unchanged to `clean`.
+
+    The table `seen` keeps a digest of every distinct row, by which later batches know copies.
+    """
     spark = stream.sparkSession
     batches.create(spark, f"{out}/quarantine", QUARANTINE_SCHEMA)
+    batches.create(spark, f"{out}/seen", SEEN_SCHEMA)
 
     def sink(batch: DataFrame, number: int) -> None:
-        marked = quality.with_known_ticker(batch, companies)
-        flags = quality.rule_flags(marked) + [("repeated_row", F.col("_copy"))]
-        rules = F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in flags]))
-        tagged = marked.withColumn("_rules", rules).persist()
-        try:
-            broken = tagged.withColumn("rule", F.explode("_rules")).select(*QUARANTINE_SCHEMA.names)
-            batches.append(broken, f"{out}/quarantine", number)
-            batches.append(tagged.where(F.size("_rules") == 0).select(*quality.ALL_COLUMNS), f"{out}/clean", number)
-        finally:
-            tagged.unpersist()
-
-    _run(copy_flags(stream).writeStream.foreachBatch(sink), checkpoint)
+        seen = batches.read(spark, f"{out}/seen", SEEN_SCHEMA, before=number).select(F.col("row").alias("_seen"))
+        rows = quality.distinct_rows(batch).withColumn("_row", row_digest())
+        rows = store(rows.join(seen, F.col("_row") == F.col("_seen"), "left").withColumn("_again", F.col("_seen").isNotNull()).drop("_seen"))
+        batches.append(quality.broken_rules(rows, companies), f"{out}/quarantine", number)
+        fresh = rows.where(~F.col("_again"))
+        batches.append(quality.unbroken(fresh, companies), f"{out}/clean", number)
+        batches.append(fresh.select(F.col("_row").alias("row")), f"{out}/seen", number)
+
+    _run(stream.writeStream.foreachBatch(sink), checkpoint)
     return batches.read(spark, f"{out}/quarantine", QUARANTINE_SCHEMA)
